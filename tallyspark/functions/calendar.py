@@ -52,4 +52,4 @@ def parse_day_mon_yy(text: Column, pivot: int = 68) -> Column:
     month_no = F.array_position(F.array(*[F.lit(a) for a in MONTH_ABBREVIATIONS]), mon)
     year = F.when(yy > pivot, yy + 1900).otherwise(yy + 2000)
     iso = F.format_string("%04d-%02d-%s", year, month_no.cast("int"), dd)
-    return F.when((m != "") & (month_no > 0), F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when((m != "") & (month_no > 0), F.try_to_date(iso, "yyyy-MM-dd"))
