@@ -21,3 +21,9 @@ def strict_bigint(text: Column) -> Column:
     """Trimmed text read as a bigint only if it is an optional sign and digits; else NULL."""
     t = F.trim(text)
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
+
+
+def trim_space(col: Column | str) -> Column:
+    """Remove leading and trailing white space of any kind (spaces, tabs, new lines)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
