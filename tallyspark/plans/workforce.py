@@ -424,3 +424,17 @@ def salary_quantiles_approx(spark: SparkSession, base: str, accuracy: int = 10_0
     q = rows.groupBy("dept_name").agg(F.percentile_approx("salary", [0.25, 0.5, 0.75], accuracy).alias("_q"))
     return q.select("dept_name", F.col("_q")[0].cast("int").alias("q25"), F.col("_q")[1].cast("int").alias("median"),
                     F.col("_q")[2].cast("int").alias("q75"))
+
+
+def staged_final_reload(spark: SparkSession, base: str) -> DataFrame:
+    """Write the joined file to a fresh folder in the shared staging area and load it back.
+
+    This is the dashboard's load path end to end: the CSV folder is what the workforce job
+    publishes, and the dashboard reads it with the declared schema.
+    """
+    from tallyspark.session import staging_path
+
+    out = staging_path(spark, "workforce-final")
+    run_final_data(spark, base, out)
+    rows, _ = reload_final_csv(spark, out)
+    return rows
