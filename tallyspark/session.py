@@ -65,3 +65,26 @@ def ensure_parent(path: str) -> None:
     """Create the parent of a local path (no-op for remote schemes)."""
     if "://" not in path or path.startswith("file:"):
         os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark application).
+
+    Jobs that run Python inside tasks (HTML parsing, nearest neighbours) pickle references to
+    functions of this package; executors need the package on their path.  The package folder is
+    zipped on the driver and handed to ``SparkContext.addPyFile``, which distributes it.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    work = tempfile.mkdtemp(prefix="tallyspark-pkg-")
+    archive = shutil.make_archive(os.path.join(work, "tallyspark"), "zip", os.path.dirname(pkg_dir), "tallyspark")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tallyspark.session import ship_package
+
 # Elements that never have an end tag.
 VOID_TAGS = frozenset(("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
                        "source", "track", "wbr"))
@@ -169,9 +171,11 @@ def _landmarks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def extract_cards(pages: DataFrame) -> DataFrame:
     """One row per product card (page_id, 0-based pos, raw name/pack/price/mrp text or NULL)."""
+    ship_package(pages.sparkSession)
     return pages.select("page_id", "html").mapInPandas(_cards, CARD_SCHEMA)
 
 
 def extract_landmarks(pages: DataFrame) -> DataFrame:
     """Per page: trimmed title, first h1, nav link texts in order, and the number of cards."""
+    ship_package(pages.sparkSession)
     return pages.select("page_id", "html").mapInPandas(_landmarks, LANDMARK_SCHEMA)
