@@ -115,22 +115,21 @@ def _distinct_count(df: DataFrame, expr: Column, name: str) -> DataFrame:
 def order_conflicts_from_lines(lines: DataFrame) -> DataFrame:
     """Per order: which consistency rules it breaks, from grouped lines.
 
-    ``count(distinct x) > 1`` is evaluated as ``min(x) <> max(x)``: two partial aggregates, no
-    distinct expansion, and a hot order costs nothing extra.
+    Every aggregate here is a hash aggregate with map-side combining: distinct counts for the
+    text columns (store, customer), and ``min <> max`` for the fixed-width ones (bill time and the
+    three prices), which needs no distinct expansion.  Both halves come out partitioned by
+    ``order_id``, so joining them adds no shuffle.
     """
-    per_product = lines.groupBy("order_id", "product_id").agg(
-        F.min("delivered_store_id").alias("s_min"), F.max("delivered_store_id").alias("s_max"),
-        F.min("customer_id").alias("c_min"), F.max("customer_id").alias("c_max"),
-        F.min("bill_ts").alias("t_min"), F.max("bill_ts").alias("t_max"),
-        ((F.min("cost_per_unit") != F.max("cost_per_unit")) | (F.min("mrp") != F.max("mrp"))
-         | (F.min("discount") != F.max("discount"))).alias("price"),
+    per_order = lines.groupBy("order_id").agg(
+        (F.countDistinct("delivered_store_id") > 1).alias("store"),
+        (F.countDistinct("customer_id") > 1).alias("customer"),
+        (F.min("bill_ts") != F.max("bill_ts")).alias("bill_ts"),
         F.sum("quantity").alias("rows"))
-    return per_product.groupBy("order_id").agg(
-        (F.min("s_min") != F.max("s_max")).alias("store"),
-        F.coalesce(F.min("c_min") != F.max("c_max"), F.lit(False)).alias("customer"),
-        (F.min("t_min") != F.max("t_max")).alias("bill_ts"),
-        F.bool_or("price").alias("price"),
-        F.sum("rows").alias("rows"))
+    price = (lines.groupBy("order_id", "product_id").agg(
+        ((F.min("cost_per_unit") != F.max("cost_per_unit")) | (F.min("mrp") != F.max("mrp"))
+         | (F.min("discount") != F.max("discount"))).alias("price"))
+        .groupBy("order_id").agg(F.bool_or("price").alias("price")))
+    return per_order.join(price, "order_id")
 
 
 def _conflict_rows(flags: DataFrame) -> DataFrame:
@@ -464,34 +463,32 @@ def single_vs_multi_category(spark: SparkSession, base: str) -> DataFrame:
 # Baskets and categories
 # ---------------------------------------------------------------------------------------------
 
-def top_pairs(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+def _pairs_among(order_products: DataFrame) -> DataFrame:
+    a, b = order_products.alias("a"), order_products.alias("b")
+    return (a.join(b, (F.col("a.order_id") == F.col("b.order_id")) & (F.col("a.product_id") < F.col("b.product_id")))
+             .groupBy(F.col("a.product_id").alias("product_a"), F.col("b.product_id").alias("product_b"))
+             .agg(F.count(F.lit(1)).alias("orders")))
+
+
+def top_pairs(spark: SparkSession, base: str, k: int = 10, probe_products: int = 50) -> DataFrame:
     """The ``k`` product pairs bought together in the most orders (ties by the pair).
 
     A pair can occur in at most min(c(a), c(b)) orders, where c(p) counts the orders holding p.
-    So pairs are only formed among products with c(p) >= t: if that yields at least ``k`` pairs
-    occurring in >= t orders, no pair involving a rarer product can reach the top ``k`` and the
-    answer is exact.  Otherwise t is halved and the step repeated, down to t = 1 (all products).
-    This keeps the self-join small without dropping any pair that could rank.
+    A probe first counts the pairs among the ``probe_products`` most frequent products; the k-th
+    best count found there, t, is a real pair count, so the answer's k-th count is at least t.
+    Every pair occurring in >= t orders has both products with c >= t, so the final pass pairs
+    only those products and keeps pairs with >= t orders -- exact, without forming the pairs of
+    rare products.  If the probe finds fewer than ``k`` pairs, t = 1 (all products).
     """
     op = read(spark, base, "order_lines", "order_id", "product_id").distinct()
     freq = op.groupBy("product_id").agg(F.count(F.lit(1)).alias("c"))
-    counts = freq.agg(F.max("c").alias("mx")).collect()[0]
-    t = int(counts["mx"] or 1)
-    while True:
-        t = max(t, 1)
-        hot = freq.where(F.col("c") >= t).select("product_id")
-        sub = op.join(hot, "product_id", "left_semi")
-        a, b = sub.alias("a"), sub.alias("b")
-        pairs = (a.join(b, (F.col("a.order_id") == F.col("b.order_id")) & (F.col("a.product_id") < F.col("b.product_id")))
-                  .groupBy(F.col("a.product_id").alias("product_a"), F.col("b.product_id").alias("product_b"))
-                  .agg(F.count(F.lit(1)).alias("orders")))
-        if t == 1:
-            break
-        qualified = pairs.where(F.col("orders") >= t).limit(k).count()
-        if qualified >= k:
-            pairs = pairs.where(F.col("orders") >= t)
-            break
-        t //= 2
+    probe_set = F.broadcast(freq.orderBy(F.col("c").desc(), F.col("product_id")).limit(max(probe_products, 2 * k))
+                            .select("product_id"))
+    probe = _pairs_among(op.join(probe_set, "product_id", "left_semi"))
+    best = probe.orderBy(F.col("orders").desc(), "product_a", "product_b").limit(k).collect()
+    t = int(best[-1]["orders"]) if len(best) >= k else 1
+    sub = op.join(freq.where(F.col("c") >= t).select("product_id"), "product_id", "left_semi")
+    pairs = _pairs_among(sub).where(F.col("orders") >= t)
     return pairs.orderBy(F.col("orders").desc(), "product_a", "product_b").limit(k)
 
 
@@ -518,8 +515,9 @@ def category_penetration(spark: SparkSession, base: str) -> DataFrame:
 def first_purchase_category(spark: SparkSession, base: str) -> DataFrame:
     """How often each category appears in customers' first orders (earliest bill, then order id)."""
     ol = read(spark, base, "order_lines", "customer_id", "order_id", "product_id", "bill_ts")
-    first = first_per_key(ol.where(F.col("customer_id").isNotNull()), ["customer_id"],
-                          [F.col("bill_ts"), F.col("order_id")], ["order_id"]).select("order_id").distinct()
+    co = (ol.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "order_id")
+            .agg(F.min("bill_ts").alias("bill_ts")))
+    first = first_per_key(co, ["customer_id"], [F.col("bill_ts"), F.col("order_id")], ["order_id"]).select("order_id").distinct()
     oc = ol.join(categories(spark, base), "product_id").select("order_id", "category").distinct()
     per = oc.join(first, "order_id", "left_semi").groupBy("category").agg(F.count(F.lit(1)).alias("first_orders"))
     return small_rank(per, [F.col("first_orders").desc(), F.col("category")])

@@ -49,3 +49,26 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, fn, sql):
     base = request.getfixturevalue(which)
     assert_same_rows(spark_rows(fn(spark, base)), duck_rows(base, sql))
+
+
+@pytest.mark.parametrize("probe", [1, 3, 50])
+def test_top_pairs_brute_force(spark, scratch, probe):
+    import itertools
+    import random
+    from collections import Counter
+
+    # Made-up baskets: frequent products that rarely meet, rare products that often meet.
+    rnd = random.Random(probe)
+    baskets = []
+    for o in range(300):
+        items = {f"p{rnd.randint(0, 3)}"} if o % 2 else {f"q{rnd.randint(0, 40)}" for _ in range(rnd.randint(1, 5))}
+        if o % 7 == 0:
+            items |= {"r1", "r2"}
+        baskets.append((f"o{o:04d}", sorted(items)))
+    rows = [(None, oid, pid) for oid, items in baskets for pid in items for _ in range(rnd.randint(1, 2))]
+    spark.createDataFrame(rows, "customer_id string, order_id string, product_id string") \
+        .write.mode("overwrite").parquet(f"{scratch}/order_lines.parquet")
+    counts = Counter(pair for _, items in baskets for pair in itertools.combinations(sorted(set(items)), 2))
+    want = sorted(((a, b, n) for (a, b), n in counts.items()), key=lambda x: (-x[2], x[0], x[1]))[:10]
+    got = [tuple(r) for r in R.top_pairs(spark, scratch, k=10, probe_products=probe).collect()]
+    assert got == want
