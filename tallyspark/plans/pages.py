@@ -54,6 +54,12 @@ def _per_kg(amount: Column, grams_scaled: Column) -> Column:
     return ((a - a % grams_scaled) / grams_scaled).cast("bigint")
 
 
+def _usable(pack: Column, price: Column) -> Column:
+    """A card is usable when its pack size reads as g or kg (non-zero) and its price as a number."""
+    g = _pack_grams_scaled(pack)
+    return g.isNotNull() & (g > 0) & _number(price).isNotNull()
+
+
 def priced_cards(spark: SparkSession, base: str) -> DataFrame:
     """Cards with a readable pack size and price: name trimmed, prices per kg as whole units."""
     c = product_cards(spark, base)
@@ -76,9 +82,9 @@ def page_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per page: title, first h1, nav link texts, cards, usable cards and a status."""
     p = pages(spark, base)
     marks = extract_landmarks(p)
-    usable = priced_cards(spark, base).groupBy("page_id").agg(F.count(F.lit(1)).alias("usable"))
-    out = p.select("page_id", "url").join(marks, "page_id").join(usable, "page_id", "left")
-    out = out.withColumn("usable", F.coalesce(F.col("usable"), F.lit(0)).cast("int"))
+    out = marks.select(
+        "page_id", "url", "title", "h1", "nav_links", F.size("card_list").cast("int").alias("cards"),
+        F.size(F.filter("card_list", lambda c: _usable(c["pack"], c["price"]))).cast("int").alias("usable"))
     status = F.when(F.col("cards") == 0, "no_cards").when(F.col("usable") == 0, "no_usable").otherwise("ok")
     return out.select("page_id", "url", "title", "h1", "nav_links", "cards", "usable", status.alias("status"))
 

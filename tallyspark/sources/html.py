@@ -140,10 +140,15 @@ CARD_SCHEMA = T.StructType([T.StructField("page_id", T.LongType()), T.StructFiel
                             T.StructField("name", T.StringType()), T.StructField("pack", T.StringType()),
                             T.StructField("price", T.StringType()), T.StructField("mrp", T.StringType())])
 
-LANDMARK_SCHEMA = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("title", T.StringType()),
+CARD_STRUCT = T.StructType([T.StructField("pos", T.IntegerType()), T.StructField("name", T.StringType()),
+                            T.StructField("pack", T.StringType()), T.StructField("price", T.StringType()),
+                            T.StructField("mrp", T.StringType())])
+
+LANDMARK_SCHEMA = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("url", T.StringType()),
+                                T.StructField("title", T.StringType()),
                                 T.StructField("h1", T.StringType()),
                                 T.StructField("nav_links", T.ArrayType(T.StringType())),
-                                T.StructField("cards", T.IntegerType())])
+                                T.StructField("card_list", T.ArrayType(CARD_STRUCT))])
 
 
 def _cards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,12 +166,15 @@ def _cards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _landmarks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = []
-        for page_id, html in zip(pdf["page_id"], pdf["html"]):
+        urls = pdf["url"] if "url" in pdf else [None] * len(pdf)
+        for page_id, url, html in zip(pdf["page_id"], urls, pdf["html"]):
             p = parse_page(html)
             strip = (lambda s: s.strip() if s is not None else None)
             links = [t.strip() for t in p.nav_links] if p.nav_links is not None else None
-            rows.append((int(page_id), strip(p.title), strip(p.h1), links, len(p.cards)))
-        yield pd.DataFrame(rows, columns=["page_id", "title", "h1", "nav_links", "cards"])
+            cards = [{"pos": i, "name": c.get("name"), "pack": c.get("pack"), "price": c.get("price"), "mrp": c.get("mrp")}
+                     for i, c in enumerate(p.cards)]
+            rows.append((int(page_id), url, strip(p.title), strip(p.h1), links, cards))
+        yield pd.DataFrame(rows, columns=["page_id", "url", "title", "h1", "nav_links", "card_list"])
 
 
 def extract_cards(pages: DataFrame) -> DataFrame:
@@ -176,6 +184,7 @@ def extract_cards(pages: DataFrame) -> DataFrame:
 
 
 def extract_landmarks(pages: DataFrame) -> DataFrame:
-    """Per page: trimmed title, first h1, nav link texts in order, and the number of cards."""
+    """Per page, from one parse: trimmed title, first h1, nav link texts in order, and its cards."""
     ship_package(pages.sparkSession)
-    return pages.select("page_id", "html").mapInPandas(_landmarks, LANDMARK_SCHEMA)
+    cols = ["page_id", "url", "html"] if "url" in pages.columns else ["page_id", "html"]
+    return pages.select(*cols).mapInPandas(_landmarks, LANDMARK_SCHEMA)
