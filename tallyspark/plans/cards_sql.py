@@ -104,3 +104,5 @@ SELECT period, city, customer, repaid, rank FROM (
     SELECT *, CAST(row_number() OVER (PARTITION BY period, city ORDER BY repaid DESC, customer) AS INTEGER) AS rank FROM p)
 WHERE rank <= 3
 """
+
+DISTINCT_CUSTOMERS_SQL = f"SELECT count(DISTINCT customer) AS customers FROM {_ROWS}"

@@ -623,3 +623,20 @@ def categories_per_bill_region(spark: SparkSession, base: str) -> DataFrame:
     per = j.groupBy(F.year("bill_ts").alias("year"), F.month("bill_ts").alias("month"), "region").agg(
         F.count(F.lit(1)).alias("lines"), F.countDistinct("order_id").alias("orders"))
     return per.withColumn("per_order", (F.col("lines") / F.col("orders")).cast("double"))
+
+
+def total_payment(spark: SparkSession, base: str) -> DataFrame:
+    """Total paid on the orders that survive cleaning (payments of dropped or unknown orders excluded)."""
+    kept = clean_orders(spark, base).select("order_id").distinct()
+    op = read(spark, base, "order_payments", "order_id", "payment_value")
+    return op.join(kept, "order_id", "left_semi").agg(money_sum("payment_value").alias("paid"))
+
+
+def profit_pct(spark: SparkSession, base: str) -> DataFrame:
+    """Profit percent of the cleaned lines: 100 x (sum of totals - sum of unit cost) / sum of totals.
+
+    Cost is taken once per line, not per unit, as the original margin report computes it.
+    """
+    lines = clean_orders(spark, base)
+    agg = lines.agg(F.sum("total_amounts").alias("_t"), F.sum("cost_per_unit").alias("_c"))
+    return agg.select(pct(F.col("_t") - F.col("_c"), F.col("_t")).alias("profit_pct"))

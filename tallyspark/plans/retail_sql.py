@@ -303,3 +303,12 @@ SELECT l.order_id, l.product_id, l.customer_id, l.channel, l.delivered_store_id,
 FROM {_LINES} l JOIN shoppers sh ON l.customer_id = sh.custid JOIN {_CATS} c USING (product_id)
 JOIN {_STORES} s ON l.delivered_store_id = s.store_id JOIN p ON p.order_id = l.order_id JOIN r ON r.order_id = l.order_id
 """
+
+TOTAL_PAYMENT_SQL = f"""
+SELECT CAST(sum(payment_value) AS DECIMAL(38,2)) AS paid FROM order_payments
+WHERE order_id IN (SELECT order_id FROM ({CLEAN_ORDERS_SQL}))
+"""
+
+PROFIT_PCT_SQL = f"""
+SELECT 100.0 * (sum(total_amounts) - sum(cost_per_unit))::DOUBLE / sum(total_amounts)::DOUBLE AS profit_pct FROM ({CLEAN_ORDERS_SQL})
+"""

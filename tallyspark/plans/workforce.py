@@ -438,3 +438,39 @@ def staged_final_reload(spark: SparkSession, base: str) -> DataFrame:
     run_final_data(spark, base, out)
     rows, _ = reload_final_csv(spark, out)
     return rows
+
+
+def headcount_by_title(spark: SparkSession, base: str) -> DataFrame:
+    """Staff per title and their share of all titled staff."""
+    per = staff_titled(spark, base).groupBy("title").agg(F.count(F.lit(1)).alias("staff"))
+    return per.withColumn("pct", pct(F.col("staff"), F.sum("staff").over(Window.partitionBy())))
+
+
+def salary_by_dept(spark: SparkSession, base: str) -> DataFrame:
+    """Mean and highest salary per department over staff-department rows."""
+    return staff_by_dept(spark, base).groupBy("dept_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("salary").cast("double").alias("avg_salary"),
+        F.max("salary").alias("max_salary"))
+
+
+def manager_salary_by_dept(spark: SparkSession, base: str) -> DataFrame:
+    """Managers and their mean salary per department."""
+    rows = staff_by_dept(spark, base).where(F.col("title") == MANAGER_TITLE)
+    return rows.groupBy("dept_name").agg(F.countDistinct("emp_no").alias("managers"),
+                                         F.avg("salary").cast("double").alias("avg_salary"))
+
+
+def peak_hire_months(spark: SparkSession, base: str) -> DataFrame:
+    """Hires per (year, month) of hire date, ranked from the busiest month (ties: earlier month)."""
+    per = staff(spark, base).groupBy(F.year("hire_date").cast("int").alias("year"),
+                                     F.month("hire_date").cast("int").alias("month")).agg(F.count(F.lit(1)).alias("hires"))
+    return row_number(per, [F.col("hires").desc(), F.col("year"), F.col("month")], "rank")
+
+
+def employees_per_manager_by_dept(spark: SparkSession, base: str) -> DataFrame:
+    """Per department over staff-department rows: manager rows, other rows and their whole ratio."""
+    rows = staff_by_dept(spark, base)
+    per = rows.groupBy("dept_name").agg(F.count_if(F.col("title") == MANAGER_TITLE).alias("managers"),
+                                        F.count_if((F.col("title") != MANAGER_TITLE) | F.col("title").isNull()).alias("employees"))
+    return per.withColumn("per_manager", F.when(F.col("managers") > 0, F.floor(F.col("employees") / F.col("managers")))
+                          .cast("bigint"))

@@ -194,3 +194,30 @@ SELECT 'unknown_employee', CAST(trim(emp_no) AS BIGINT), NULL, count(*) FROM dep
 WHERE regexp_full_match(trim(emp_no), '[+-]?[0-9]+') AND CAST(trim(emp_no) AS BIGINT) NOT IN (SELECT emp_no FROM employees)
 GROUP BY 2
 """
+
+HEADCOUNT_BY_TITLE_SQL = f"""
+SELECT title, count(*) AS staff, 100.0 * count(*) / sum(count(*)) OVER () AS pct FROM {_STAFF_TITLED} GROUP BY 1
+"""
+
+SALARY_BY_DEPT_SQL = f"""
+SELECT dept_name, count(*) AS rows, avg(salary)::DOUBLE AS avg_salary, max(salary) AS max_salary FROM {_STAFF_DEPT} GROUP BY 1
+"""
+
+MANAGER_SALARY_BY_DEPT_SQL = f"""
+SELECT dept_name, count(DISTINCT emp_no) AS managers, avg(salary)::DOUBLE AS avg_salary FROM {_STAFF_DEPT}
+WHERE title = 'Manager' GROUP BY 1
+"""
+
+PEAK_HIRE_MONTHS_SQL = f"""
+WITH p AS (SELECT CAST(year(hire_date) AS INTEGER) AS year, CAST(month(hire_date) AS INTEGER) AS month, count(*) AS hires
+           FROM {_STAFF} GROUP BY 1, 2)
+SELECT year, month, hires, CAST(row_number() OVER (ORDER BY hires DESC, year, month) AS INTEGER) AS rank FROM p
+"""
+
+EMPLOYEES_PER_MANAGER_BY_DEPT_SQL = f"""
+SELECT dept_name, count(*) FILTER (WHERE title = 'Manager') AS managers,
+       count(*) FILTER (WHERE title IS DISTINCT FROM 'Manager') AS employees,
+       CAST(floor(count(*) FILTER (WHERE title IS DISTINCT FROM 'Manager')
+                  / nullif(count(*) FILTER (WHERE title = 'Manager'), 0)) AS BIGINT) AS per_manager
+FROM {_STAFF_DEPT} GROUP BY 1
+"""

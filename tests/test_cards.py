@@ -25,6 +25,7 @@ CASES = [
     (C.spend_by_month_product, Q.SPEND_BY_MONTH_PRODUCT_SQL),
     (C.type_spend_by_year, Q.TYPE_SPEND_BY_YEAR_SQL),
     (C.top3_repayers, Q.TOP3_REPAYERS_SQL),
+    (C.distinct_customers, Q.DISTINCT_CUSTOMERS_SQL),
 ]
 
 

@@ -41,6 +41,8 @@ CASES = [
     (R.geo_counts, Q.GEO_COUNTS_SQL),
     (R.clean_orders, Q.CLEAN_ORDERS_SQL),
     (R.joined_lines, Q.JOINED_LINES_SQL),
+    (R.total_payment, Q.TOTAL_PAYMENT_SQL),
+    (R.profit_pct, Q.PROFIT_PCT_SQL),
 ]
 
 

@@ -36,6 +36,11 @@ CASES = [
     (W.dashboard_kpis, Q.DASHBOARD_KPIS_SQL),
     (W.department_members, Q.DEPARTMENT_MEMBERS_SQL),
     (W.data_checks, Q.DATA_CHECKS_SQL),
+    (W.headcount_by_title, Q.HEADCOUNT_BY_TITLE_SQL),
+    (W.salary_by_dept, Q.SALARY_BY_DEPT_SQL),
+    (W.manager_salary_by_dept, Q.MANAGER_SALARY_BY_DEPT_SQL),
+    (W.peak_hire_months, Q.PEAK_HIRE_MONTHS_SQL),
+    (W.employees_per_manager_by_dept, Q.EMPLOYEES_PER_MANAGER_BY_DEPT_SQL),
 ]
 
 
