@@ -378,8 +378,8 @@ def rfm_segments(spark: SparkSession, base: str, as_of: str | None = None) -> Da
 
     ``as_of`` defaults to the date of the latest bill.  The quartiles are distributed NTILEs
     (ties broken by customer_id); tile 1 is the most recent / most frequent / highest spend.
-    The category labels keep the source's thresholds, under which a high score (a poor customer
-    on every axis) is labelled Premium.
+    The category labels follow the defined thresholds, under which a high score (a poor customer
+    on every axis, since tile 1 is best) is labelled Premium.
     """
     u = units(spark, base)
     per = (u.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
@@ -635,7 +635,7 @@ def total_payment(spark: SparkSession, base: str) -> DataFrame:
 def profit_pct(spark: SparkSession, base: str) -> DataFrame:
     """Profit percent of the cleaned lines: 100 x (sum of totals - sum of unit cost) / sum of totals.
 
-    Cost is taken once per line, not per unit, as the original margin report computes it.
+    Cost is taken once per line, not per unit: this figure is defined on line prices.
     """
     lines = clean_orders(spark, base)
     agg = lines.agg(F.sum("total_amounts").alias("_t"), F.sum("cost_per_unit").alias("_c"))

@@ -391,7 +391,7 @@ def dashboard_kpis(spark: SparkSession, base: str, dept_name: str = "All", title
                     pct(F.count_if(F.col("left")), F.count(F.lit(1))).alias("left_pct"))
 
 
-# Departments listed by default, as the original report asked for them.
+# Departments listed by default.
 DEFAULT_MEMBER_DEPARTMENTS = ("sales", "development")
 
 
