@@ -118,13 +118,15 @@ def order_conflicts_from_lines(lines: DataFrame) -> DataFrame:
     Every aggregate here is a hash aggregate with map-side combining: distinct counts for the
     text columns (store, customer), and ``min <> max`` for the fixed-width ones (bill time and the
     three prices), which needs no distinct expansion.  Both halves come out partitioned by
-    ``order_id``, so joining them adds no shuffle.
+    ``order_id``, so joining them adds no shuffle.  The order's line total rides along, so the
+    payment check needs no second pass over the lines.
     """
     per_order = lines.groupBy("order_id").agg(
         (F.countDistinct("delivered_store_id") > 1).alias("store"),
         (F.countDistinct("customer_id") > 1).alias("customer"),
         (F.min("bill_ts") != F.max("bill_ts")).alias("bill_ts"),
-        F.sum("quantity").alias("rows"))
+        F.sum("quantity").alias("rows"),
+        F.sum("total_amounts").alias("line_total"))
     price = (lines.groupBy("order_id", "product_id").agg(
         ((F.min("cost_per_unit") != F.max("cost_per_unit")) | (F.min("mrp") != F.max("mrp"))
          | (F.min("discount") != F.max("discount"))).alias("price"))
@@ -142,14 +144,14 @@ def clean_orders_frames(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     """All frames of the retail cleaning job (lazy): cleaned lines, payments, drop counts."""
     grouped = group_lines(read(spark, base, "order_lines", *LINE_KEYS))
     flags = order_conflicts_from_lines(grouped)
-    bad = flags.where(F.col("store") | F.col("customer") | F.col("bill_ts") | F.col("price"))
-    consistent = grouped.join(bad.select("order_id"), "order_id", "left_anti")
-    totals = consistent.groupBy("order_id").agg(F.sum("total_amounts").alias("line_total"))
-    checked = (totals.join(payments_by_order(spark, base), "order_id", "left")
-                     .withColumn("match", F.round(F.col("line_total"), 0)
-                                 == F.round(F.coalesce(F.col("paid"), F.lit(0).cast(MONEY)), 0)))
+    broken = F.col("store") | F.col("customer") | F.col("bill_ts") | F.col("price")
+    bad = flags.where(broken)
+    checked = (flags.where(~broken).select("order_id", "line_total")
+                    .join(payments_by_order(spark, base), "order_id", "left")
+                    .withColumn("match", F.round(F.col("line_total"), 0)
+                                == F.round(F.coalesce(F.col("paid"), F.lit(0).cast(MONEY)), 0)))
     good = checked.where("match").select("order_id")
-    cleaned = consistent.join(good, "order_id", "left_semi").select(*LINE_KEYS, "quantity", "total_amounts")
+    cleaned = grouped.join(good, "order_id", "left_semi").select(*LINE_KEYS, "quantity", "total_amounts")
     counts = _conflict_rows(bad).groupBy("reason").agg(F.count(F.lit(1)).alias("orders"))
     mismatch = checked.where(~F.col("match")).agg(F.count(F.lit(1)).alias("orders")) \
         .select(F.lit("payment_mismatch").alias("reason"), "orders")
