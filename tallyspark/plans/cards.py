@@ -59,11 +59,11 @@ def clean_join(spark: SparkSession, base: str) -> DataFrame:
         "n", F.col("month").alias("_rm"), F.col("amount").alias("_ra"))
     j = (holders(spark, base).join(spends, F.col("customer") == F.col("_sc"))
          .join(repays, "n"))
-    minors = j.where(F.col("age") < 18).agg(F.avg("age").cast("double").alias("_minor_age"))
+    minor_age = j.where(F.col("age") < 18).agg(F.avg("age").cast("double")).scalar()
     limit = F.col("credit_limit")
-    return j.crossJoin(minors).select(
+    return j.select(
         F.col("n").cast("bigint").alias("serial"), "customer_no", "customer",
-        F.when(F.col("age") < 18, F.col("_minor_age")).otherwise(F.col("age").cast("double")).alias("age"),
+        F.when(F.col("age") < 18, minor_age).otherwise(F.col("age").cast("double")).alias("age"),
         "city", "product", "credit_limit",
         parse_day_mon_yy(F.col("_sm")).alias("spend_month"), "spend_type",
         F.when(F.col("_sa") > limit, limit / 2).otherwise(F.col("_sa")).cast("decimal(16,2)").alias("spend_amount"),

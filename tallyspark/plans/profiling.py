@@ -44,11 +44,12 @@ def duplicates(spark: SparkSession, base: str, tables: Sequence[str] = ALL_TABLE
     for t in tables:
         df = read(spark, base, t)
         first = df.columns[0]
-        rows = df.agg(F.count(F.lit(1)).alias("rows"))
-        distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        keys = df.select(first).distinct().agg(F.count(F.lit(1)).alias("_keys"))
-        parts.append(rows.crossJoin(distinct_rows).crossJoin(keys).select(
-            F.lit(t).alias("table_name"), "rows", "distinct_rows", (F.col("rows") - F.col("_keys")).alias("repeated_keys")))
+        rows = df.agg(F.count(F.lit(1))).scalar()
+        distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
+        keys = df.select(first).distinct().agg(F.count(F.lit(1))).scalar()
+        parts.append(spark.range(1).select(
+            F.lit(t).alias("table_name"), rows.alias("rows"), distinct_rows.alias("distinct_rows"),
+            (rows - keys).alias("repeated_keys")))
     return _union(parts)
 
 
@@ -94,8 +95,9 @@ def density_by_label(spark: SparkSession, base: str, columns: Sequence[str] = DE
     tagged = long.join(F.broadcast(rng), "column_name").withColumn("bin", equal_width_bin(F.col("v"), F.col("lo"), F.col("hi"), bins))
     counts = tagged.groupBy("column_name", "left", "bin").agg(F.count(F.lit(1)).alias("n"))
     class_rows = rows.groupBy("left").agg(F.count(F.lit(1)).alias("class_rows"))
-    grid = (rng.crossJoin(class_rows)
-            .select("*", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")))
+    classes = class_rows.agg(F.collect_list(F.struct("left", "class_rows"))).scalar()
+    grid = (rng.select("*", F.explode(classes).alias("_c"))
+               .select("column_name", "lo", "hi", "_c.*", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")))
     width = (F.col("hi") - F.col("lo")) / float(bins)
     out = grid.join(counts, ["column_name", "left", "bin"], "left").fillna(0, ["n"])
     return out.select("column_name", "left", F.col("bin").cast("int"),

@@ -96,11 +96,11 @@ def payments_by_order(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _one_row(*frames: DataFrame) -> DataFrame:
-    """Put one-row aggregates side by side (each input has exactly one row)."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.crossJoin(f)
-    return out
+    """Put one-row aggregates side by side as scalar subqueries (each input has exactly one row).
+
+    Subqueries over the same aggregate are merged by the optimizer, so each input runs once.
+    """
+    return frames[0].sparkSession.range(1).select(*[f.select(c).scalar().alias(c) for f in frames for c in f.columns])
 
 
 def _distinct_count(df: DataFrame, expr: Column, name: str) -> DataFrame:
@@ -358,9 +358,8 @@ def top10_expensive(spark: SparkSession, base: str) -> DataFrame:
     u = units(spark, base)
     per = u.groupBy("product_id").agg(F.max("mrp").alias("max_mrp"), money_sum("sales").alias("sales"))
     top = per.orderBy(F.col("max_mrp").desc(), F.col("product_id")).limit(10)
-    total = u.agg(F.sum("sales").alias("_total"))
-    return (top.crossJoin(total)
-               .select("product_id", "max_mrp", "sales", pct(F.col("sales"), F.col("_total")).alias("share_pct")))
+    total = u.agg(F.sum("sales")).scalar()
+    return top.select("product_id", "max_mrp", "sales", pct(F.col("sales"), total).alias("share_pct"))
 
 
 def store_ranking(spark: SparkSession, base: str) -> DataFrame:
@@ -387,9 +386,8 @@ def rfm_segments(spark: SparkSession, base: str, as_of: str | None = None) -> Da
     per = (u.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
             .agg(F.max("bill_ts").alias("_last"), F.countDistinct("order_id").alias("frequency"),
                  money_sum("sales").alias("monetary")))
-    ref = (u.agg(F.to_date(F.max("bill_ts")).alias("_as_of")) if as_of is None
-           else u.sparkSession.range(1).select(F.to_date(F.lit(as_of)).alias("_as_of")))
-    per = per.crossJoin(ref).withColumn("recency", F.datediff(F.col("_as_of"), F.to_date("_last")).cast("int")) \
+    ref = u.agg(F.to_date(F.max("bill_ts"))).scalar() if as_of is None else F.to_date(F.lit(as_of))
+    per = per.withColumn("recency", F.datediff(ref, F.to_date("_last")).cast("int")) \
         .select("customer_id", "recency", "frequency", "monetary")
     per = ntile(per, [F.col("recency").asc(), F.col("customer_id")], 4, "r_tile")
     per = ntile(per, [F.col("frequency").desc(), F.col("customer_id")], 4, "f_tile")
@@ -431,7 +429,7 @@ def all_channel_customers(spark: SparkSession, base: str) -> DataFrame:
     channels = _distinct_count(u, F.col("_ch"), "_all")
     per = (u.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
             .agg(F.countDistinct("_ch").alias("_n"), money_sum("sales").alias("sales")))
-    return per.crossJoin(channels).where(F.col("_n") == F.col("_all")).select("customer_id", "sales")
+    return per.where(F.col("_n") == channels.scalar()).select("customer_id", "sales")
 
 
 def discount_seekers(spark: SparkSession, base: str) -> DataFrame:

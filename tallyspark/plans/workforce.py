@@ -74,11 +74,9 @@ def dept_members(spark: SparkSession, base: str) -> DataFrame:
 
 def with_age_tenure(df: DataFrame, as_of: DataFrame) -> DataFrame:
     """Add age and tenure (whole years to coalesce(last_date, as_of)); ``as_of`` is a one-row frame."""
-    end = F.coalesce(F.col("last_date"), F.col("_as_of"))
-    return (df.crossJoin(as_of)
-              .withColumn("age", whole_years(F.col("birth_date"), end))
-              .withColumn("tenure", whole_years(F.col("hire_date"), end))
-              .drop("_as_of"))
+    end = F.coalesce(F.col("last_date"), as_of.select("_as_of").scalar())
+    return (df.withColumn("age", whole_years(F.col("birth_date"), end))
+              .withColumn("tenure", whole_years(F.col("hire_date"), end)))
 
 
 def staff(spark: SparkSession, base: str) -> DataFrame:
@@ -253,12 +251,12 @@ def workforce_kpis(spark: SparkSession, base: str) -> DataFrame:
               F.avg("age").cast("double").alias("avg_age"), F.avg("tenure").cast("double").alias("avg_tenure"),
               F.avg("salary").cast("double").alias("avg_salary"), F.min("salary").alias("min_salary"),
               F.max("salary").alias("max_salary"), F.count_if(F.col("title") == MANAGER_TITLE).alias("managers"))
-    depts = read(spark, base, "dept_emp", "dept_no").distinct().agg(F.count(F.lit(1)).alias("_depts"))
-    return k.crossJoin(depts).select(
+    depts = read(spark, base, "dept_emp", "dept_no").distinct().agg(F.count(F.lit(1))).scalar()
+    return k.select(
         "employees", "active", "leavers", pct(F.col("leavers"), F.col("employees")).alias("attrition_pct"),
         "avg_age", "avg_tenure", "avg_salary", "min_salary", "max_salary", "managers",
         ratio(F.col("employees"), F.col("managers")).alias("per_manager"),
-        ratio(F.col("managers"), F.col("_depts")).alias("managers_per_dept"))
+        ratio(F.col("managers"), depts).alias("managers_per_dept"))
 
 
 def hiring_calendar(spark: SparkSession, base: str) -> DataFrame:
@@ -324,11 +322,13 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 10, by: Sequenc
     """
     spark = df.sparkSession
     rng = df.agg(F.min(value).cast("double").alias("lo"), F.max(value).cast("double").alias("hi"))
-    tagged = df.crossJoin(rng).withColumn("bin", equal_width_bin(F.col(value), F.col("lo"), F.col("hi"), bins))
+    lo, hi = rng.select("lo").scalar(), rng.select("hi").scalar()
+    tagged = df.withColumn("bin", equal_width_bin(F.col(value), lo, hi, bins))
     counts = tagged.where(F.col(value).isNotNull()).groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count"))
-    grid = rng.where(F.col("lo").isNotNull()).crossJoin(spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")))
-    if by:
-        grid = grid.crossJoin(df.select(*by).distinct())
+    groups = df.select(*by).distinct() if by else spark.range(1).select()
+    grid = (groups.select(*by, lo.alias("lo"), hi.alias("hi"),
+                          F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+                  .where(F.col("lo").isNotNull()))
     width = (F.col("hi") - F.col("lo")) / float(bins)
     grid = grid.withColumn("bin_lo", F.col("lo") + (F.col("bin") - 1) * width).withColumn("bin_hi", F.col("lo") + F.col("bin") * width)
     return grid.join(counts, [*by, "bin"], "left").fillna(0, ["count"])
@@ -364,14 +364,14 @@ def project_load(spark: SparkSession, base: str) -> DataFrame:
     s = staff(spark, base).select("emp_no", "no_of_projects")
     counts = s.groupBy("no_of_projects").agg(F.count(F.lit(1)).alias("staff")).select(
         F.lit("count").alias("kind"), "no_of_projects", F.lit(None).cast("bigint").alias("emp_no"), "staff")
-    top = s.crossJoin(s.agg(F.max("no_of_projects").alias("_mx"))).where(F.col("no_of_projects") == F.col("_mx")).select(
+    top = s.where(F.col("no_of_projects") == s.agg(F.max("no_of_projects")).scalar()).select(
         F.lit("top").alias("kind"), "no_of_projects", "emp_no", F.lit(1).cast("bigint").alias("staff"))
     return counts.unionByName(top)
 
 
 def top_salary_rows(spark: SparkSession, base: str) -> DataFrame:
     e = read(spark, base, "employees", "emp_no", "first_name", "last_name", "salary")
-    return e.crossJoin(e.agg(F.max("salary").alias("_mx"))).where(F.col("salary") == F.col("_mx")).drop("_mx")
+    return e.where(F.col("salary") == e.agg(F.max("salary")).scalar())
 
 
 def last_name_frequency(spark: SparkSession, base: str) -> DataFrame:
