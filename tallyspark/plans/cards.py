@@ -34,6 +34,7 @@ CLEAN_COLUMNS = ["serial", "customer_no", "customer", "age", "city", "product",
 
 
 def holders(spark: SparkSession, base: str) -> DataFrame:
+    """Card holders with misspelt product names corrected."""
     h = read(spark, base, "card_holders", "customer_no", "customer", "age", "city", "product", "credit_limit")
     product = F.col("product")
     for wrong, right in PRODUCT_FIXES.items():
@@ -111,12 +112,14 @@ def monthly_profit(spark: SparkSession, base: str, rate: str = "0.029") -> DataF
 
 
 def top_spend_types(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """The ``k`` spend types with the most rows in the cleaned table, ranked."""
     per = (clean_join(spark, base).where(F.col("spend_type").isNotNull()).groupBy("spend_type")
            .agg(F.count(F.lit(1)).alias("rows")))
     return top_k(per, k, [F.col("rows").desc(), F.col("spend_type")]).select("rank", "spend_type", "rows")
 
 
 def age_group(age: Column) -> Column:
+    """Age-group label for an age, bins closed on the left."""
     expr = None
     for lo, hi, label in AGE_GROUPS:
         cond = (age >= lo) & (age < hi)
@@ -139,18 +142,21 @@ def top_spend_groups(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_repayers(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The ``k`` customers with the largest total repayment, with the amount written with thousands separators."""
     per = clean_join(spark, base).groupBy("customer").agg(money_sum("repay_amount").alias("repaid"))
     top = top_k(per, k, [F.col("repaid").desc(), F.col("customer")])
     return top.select("rank", "customer", "repaid", F.format_number("repaid", 0).alias("amount_text"))
 
 
 def spend_by_city_product_year(spark: SparkSession, base: str) -> DataFrame:
+    """Spend per (year of spend month, product, city): the long form of the product-by-city table."""
     rows = clean_join(spark, base).where(F.col("spend_month").isNotNull())
     return rows.groupBy(F.year("spend_month").cast("int").alias("year"), "product", "city").agg(
         money_sum("spend_amount").alias("spend"))
 
 
 def month_band(month: Column) -> Column:
+    """Four-month band label for a month number 1-12, bins closed on the right."""
     expr = None
     for lo, hi, label in MONTH_BANDS:
         cond = (month >= lo) & (month <= hi)
@@ -159,12 +165,14 @@ def month_band(month: Column) -> Column:
 
 
 def spend_by_month_city(spark: SparkSession, base: str) -> DataFrame:
+    """Spend per spend month and city, with the month's four-month band."""
     rows = clean_join(spark, base).where(F.col("spend_month").isNotNull())
     per = rows.groupBy(F.month("spend_month").cast("int").alias("month"), "city").agg(money_sum("spend_amount").alias("spend"))
     return per.select("month", "city", month_band(F.col("month")).alias("band"), "spend")
 
 
 def spend_by_month_product(spark: SparkSession, base: str) -> DataFrame:
+    """Spend and rows per spend month and product (seasonality)."""
     rows = clean_join(spark, base).where(F.col("spend_month").isNotNull())
     return rows.groupBy(F.month("spend_month").cast("int").alias("month"), "product").agg(
         money_sum("spend_amount").alias("spend"), F.count(F.lit(1)).alias("rows"))
@@ -175,6 +183,7 @@ DEFAULT_SPEND_TYPE = "AIR TICKET"
 
 
 def type_spend_by_year(spark: SparkSession, base: str, spend_type: str = DEFAULT_SPEND_TYPE) -> DataFrame:
+    """Spend per year of spend month for one spend type."""
     rows = clean_join(spark, base).where((F.col("spend_type") == spend_type) & F.col("spend_month").isNotNull())
     return rows.groupBy(F.year("spend_month").cast("int").alias("year")).agg(money_sum("spend_amount").alias("spend"))
 
@@ -194,5 +203,6 @@ def top3_repayers(spark: SparkSession, base: str, product: str = "Gold", period:
 
 
 def distinct_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct customers among the cleaned, paired spend and repayment rows."""
     return clean_join(spark, base).agg(F.countDistinct("customer").alias("customers"))
 

@@ -26,6 +26,7 @@ _SCALE = 10 ** 6
 
 
 def pages(spark: SparkSession, base: str) -> DataFrame:
+    """The stored product pages: page id, url and html text."""
     return read(spark, base, "product_pages", "page_id", "url", "html")
 
 

@@ -86,11 +86,13 @@ def scored_orders(spark: SparkSession, base: str) -> DataFrame:
 
 
 def payments_by_type(spark: SparkSession, base: str) -> DataFrame:
+    """payment_value summed per order and payment type."""
     op = read(spark, base, "order_payments", "order_id", "payment_type", "payment_value")
     return op.groupBy("order_id", "payment_type").agg(money_sum("payment_value").alias("payment_value"))
 
 
 def payments_by_order(spark: SparkSession, base: str) -> DataFrame:
+    """payment_value summed per order."""
     op = read(spark, base, "order_payments", "order_id", "payment_value")
     return op.groupBy("order_id").agg(money_sum("payment_value").alias("paid"))
 
@@ -282,6 +284,7 @@ def orders_by_channel(spark: SparkSession, base: str) -> DataFrame:
 
 
 def orders_by_payment_type(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct orders and amount paid per payment type."""
     op = read(spark, base, "order_payments", "order_id", "payment_type", "payment_value")
     return op.groupBy("payment_type").agg(F.countDistinct("order_id").alias("orders"), money_sum("payment_value").alias("paid"))
 

@@ -55,12 +55,14 @@ FINAL_SCHEMA = T.StructType([
 # ---------------------------------------------------------------------------------------------
 
 def titles(spark: SparkSession, base: str) -> DataFrame:
+    """Title code -> title name from the code table; broadcast when small."""
     hc = read(spark, base, "hr_codes", "code", "label", "kind")
     return bounded_broadcast(hc.where(F.col("kind") == "title").select(F.col("code").alias("emp_title_id"),
                                                                        F.col("label").alias("title")))
 
 
 def departments(spark: SparkSession, base: str) -> DataFrame:
+    """Department code -> department name from the code table; broadcast when small."""
     hc = read(spark, base, "hr_codes", "code", "label", "kind")
     return bounded_broadcast(hc.where(F.col("kind") == "department").select(F.col("code").alias("dept_no"),
                                                                             F.col("label").alias("dept_name")))
@@ -87,6 +89,7 @@ def staff(spark: SparkSession, base: str) -> DataFrame:
 
 
 def staff_titled(spark: SparkSession, base: str) -> DataFrame:
+    """Staff rows with their title name (staff without a known title code drop out)."""
     return staff(spark, base).join(titles(spark, base), "emp_title_id")
 
 
@@ -131,6 +134,7 @@ class MissingColumns(ValueError):
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """Column names in the header of a CSV folder."""
     return spark.read.option("header", True).csv(path).columns
 
 
@@ -177,18 +181,21 @@ def _sex_counts(df: DataFrame, *keys: Column) -> DataFrame:
 
 
 def sex_ratio_by_title(spark: SparkSession, base: str) -> DataFrame:
+    """Males, females and the male/female ratio per title, also rounded to two places."""
     per = _sex_counts(staff_titled(spark, base), F.col("title"))
     return per.select("title", "males", "females", ratio(F.col("males"), F.col("females")).alias("ratio"),
                       exact_ratio_rounded(F.col("males"), F.col("females"), 2).alias("ratio_2dp"))
 
 
 def sex_ratio_by_dept(spark: SparkSession, base: str) -> DataFrame:
+    """Males, females and their ratio per department over staff-department rows, plus an "All" row over staff."""
     per = _sex_counts(staff_by_dept(spark, base), F.col("dept_name"))
     overall = _sex_counts(staff(spark, base)).select(F.lit("All").alias("dept_name"), "males", "females")
     return per.unionByName(overall).withColumn("ratio", ratio(F.col("males"), F.col("females")))
 
 
 def sex_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Staff, share of staff and mean salary per sex (trimmed, upper case)."""
     per = staff(spark, base).groupBy(norm_upper("sex").alias("sex")).agg(
         F.count(F.lit(1)).alias("staff"), F.avg("salary").cast("double").alias("avg_salary"))
     return per.select("sex", "staff", pct(F.col("staff"), F.sum("staff").over(Window.partitionBy())).alias("pct"),
@@ -196,11 +203,13 @@ def sex_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tenure_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Staff per whole year of tenure and their share of all staff."""
     per = staff(spark, base).groupBy("tenure").agg(F.count(F.lit(1)).alias("employees"))
     return per.withColumn("pct", pct(F.col("employees"), F.sum("employees").over(Window.partitionBy())))
 
 
 def rating_share(spark: SparkSession, base: str) -> DataFrame:
+    """Staff per last performance rating, over all staff and split into leavers and stayers, with shares."""
     s = staff(spark, base).select("last_performance_rating", "left")
     kinds = s.select(F.explode(F.array(F.lit("all"), F.when(F.col("left"), "left").otherwise("stayed"))).alias("kind"),
                      F.col("last_performance_rating").alias("rating"))
@@ -209,17 +218,20 @@ def rating_share(spark: SparkSession, base: str) -> DataFrame:
 
 
 def salary_quartile(spark: SparkSession, base: str) -> DataFrame:
+    """Each employee with a distributed salary quartile (tile 1 = highest salaries, ties by emp_no)."""
     s = staff(spark, base).select("emp_no", "salary")
     return ntile(s, [F.col("salary").desc(), F.col("emp_no")], 4, "tile")
 
 
 def salary_by_title(spark: SparkSession, base: str) -> DataFrame:
+    """Staff and mean salary per title, flagged when above the mean of the per-title means."""
     per = staff_titled(spark, base).groupBy("title").agg(F.count(F.lit(1)).alias("employees"),
                                                         F.avg("salary").cast("double").alias("avg_salary"))
     return per.withColumn("above_avg", F.col("avg_salary") > F.avg("avg_salary").over(Window.partitionBy()))
 
 
 def age_by_group(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and mean age per title and per department."""
     t = staff_titled(spark, base).groupBy(F.col("title").alias("name")).agg(
         F.count(F.lit(1)).alias("rows"), F.avg("age").cast("double").alias("avg_age"))
     d = staff_by_dept(spark, base).groupBy(F.col("dept_name").alias("name")).agg(
@@ -229,11 +241,13 @@ def age_by_group(spark: SparkSession, base: str) -> DataFrame:
 
 
 def leaver_salary_by_experience(spark: SparkSession, base: str) -> DataFrame:
+    """Leavers and their mean salary per title and whole year of tenure."""
     return (staff_titled(spark, base).where(F.col("left")).groupBy("title", "tenure")
             .agg(F.count(F.lit(1)).alias("leavers"), F.avg("salary").cast("double").alias("avg_salary")))
 
 
 def department_staffing(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, distinct staff, distinct managers, staff per manager (whole) and share of rows per department."""
     rows = staff_by_dept(spark, base)
     per = rows.groupBy("dept_name").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("emp_no").alias("employees"),
@@ -245,6 +259,7 @@ def department_staffing(spark: SparkSession, base: str) -> DataFrame:
 
 
 def workforce_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """One row of headline workforce figures: staff, active, leavers, attrition, means, salary range, managers."""
     s = staff(spark, base).join(titles(spark, base), "emp_title_id", "left")
     k = s.agg(F.count(F.lit(1)).alias("employees"), F.count_if(~F.col("left")).alias("active"),
               F.count_if(F.col("left")).alias("leavers"),
@@ -279,6 +294,7 @@ def hiring_calendar(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hires_vs_leaves(spark: SparkSession, base: str) -> DataFrame:
+    """Hires and leavers per calendar year (years with only one of them kept), with mean monthly hires."""
     s = staff(spark, base)
     h = s.groupBy(F.year("hire_date").alias("year")).agg(F.count(F.lit(1)).alias("hires"))
     lv = (s.where(F.col("left") & F.col("last_date").isNotNull()).groupBy(F.year("last_date").alias("year"))
@@ -335,11 +351,13 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 10, by: Sequenc
 
 
 def age_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Staff in ten equal-width age bins over the whole age range (empty bins kept)."""
     h = equal_width_histogram(staff(spark, base).select("age"), "age", 10)
     return h.select("bin", F.col("bin_lo").alias("lo"), F.col("bin_hi").alias("hi"), F.col("count").alias("employees"))
 
 
 def manager_roster(spark: SparkSession, base: str) -> DataFrame:
+    """Manager rows labelled "emp_no - department", sorted by the fixed rating order, with rows per rating."""
     rows = staff_by_dept(spark, base).where(F.col("title") == MANAGER_TITLE)
     order = F.array_position(F.array(*[F.lit(r) for r in RATING_ORDER]), F.col("last_performance_rating"))
     counts = rows.groupBy(F.col("last_performance_rating").alias("_r")).agg(F.count(F.lit(1)).alias("rating_count"))
@@ -351,6 +369,7 @@ def manager_roster(spark: SparkSession, base: str) -> DataFrame:
 
 
 def salary_by_tenure_rating(spark: SparkSession, base: str) -> DataFrame:
+    """Staff and mean salary per whole year of tenure and per last performance rating."""
     s = staff(spark, base)
     t = s.groupBy(F.col("tenure").cast("string").alias("value")).agg(
         F.count(F.lit(1)).alias("staff"), F.avg("salary").cast("double").alias("avg_salary"))
@@ -361,6 +380,7 @@ def salary_by_tenure_rating(spark: SparkSession, base: str) -> DataFrame:
 
 
 def project_load(spark: SparkSession, base: str) -> DataFrame:
+    """Staff per project count, and the employees who have the highest project count."""
     s = staff(spark, base).select("emp_no", "no_of_projects")
     counts = s.groupBy("no_of_projects").agg(F.count(F.lit(1)).alias("staff")).select(
         F.lit("count").alias("kind"), "no_of_projects", F.lit(None).cast("bigint").alias("emp_no"), "staff")
@@ -370,11 +390,13 @@ def project_load(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_salary_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Every employee row whose salary equals the highest salary (all ties kept)."""
     e = read(spark, base, "employees", "emp_no", "first_name", "last_name", "salary")
     return e.where(F.col("salary") == e.agg(F.max("salary")).scalar())
 
 
 def last_name_frequency(spark: SparkSession, base: str) -> DataFrame:
+    """Staff per last name, ranked from the most frequent (ties by name)."""
     per = staff(spark, base).groupBy("last_name").agg(F.count(F.lit(1)).alias("staff"))
     return row_number(per, [F.col("staff").desc(), F.col("last_name")], "rank")
 
@@ -396,6 +418,7 @@ DEFAULT_MEMBER_DEPARTMENTS = ("sales", "development")
 
 
 def department_members(spark: SparkSession, base: str, names: Sequence[str] = DEFAULT_MEMBER_DEPARTMENTS) -> DataFrame:
+    """Staff rows in the named departments (names matched trimmed and case-insensitively)."""
     wanted = [n.strip().lower() for n in names]
     rows = staff_by_dept(spark, base).where(norm_lower("dept_name").isin(wanted))
     return rows.select("emp_no", "first_name", "last_name", "title", "dept_name", "salary")
