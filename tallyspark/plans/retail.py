@@ -643,3 +643,17 @@ def profit_pct(spark: SparkSession, base: str) -> DataFrame:
     lines = clean_orders(spark, base)
     agg = lines.agg(F.sum("total_amounts").alias("_t"), F.sum("cost_per_unit").alias("_c"))
     return agg.select(pct(F.col("_t") - F.col("_c"), F.col("_t")).alias("profit_pct"))
+
+
+def avg_categories_per_order(spark: SparkSession, base: str) -> DataFrame:
+    """Mean number of distinct product categories per cleaned order (basket breadth).
+
+    Lines whose product has no product_info row drop out; an order whose remaining lines have
+    no category counts as 0.  Distinct categories are counted per order with map-side
+    de-duplication, so a very large order is spread over the (order, category) groups.
+    """
+    lines = clean_orders(spark, base).select("order_id", "product_id")
+    per = (lines.join(categories(spark, base), "product_id").groupBy("order_id")
+                .agg(F.countDistinct("category").alias("categories")))
+    return per.agg(F.avg("categories").cast("double").alias("avg_categories_per_order"),
+                   F.count(F.lit(1)).alias("orders"))

@@ -312,3 +312,9 @@ WHERE order_id IN (SELECT order_id FROM ({CLEAN_ORDERS_SQL}))
 PROFIT_PCT_SQL = f"""
 SELECT 100.0 * (sum(total_amounts) - sum(cost_per_unit))::DOUBLE / sum(total_amounts)::DOUBLE AS profit_pct FROM ({CLEAN_ORDERS_SQL})
 """
+
+AVG_CATEGORIES_PER_ORDER_SQL = f"""
+SELECT avg(n)::DOUBLE AS avg_categories_per_order, count(*) AS orders FROM (
+    SELECT l.order_id, count(DISTINCT c.category) AS n FROM ({CLEAN_ORDERS_SQL}) l JOIN {_CATS} c USING (product_id)
+    GROUP BY l.order_id)
+"""

@@ -497,3 +497,13 @@ def employees_per_manager_by_dept(spark: SparkSession, base: str) -> DataFrame:
                                         F.count_if((F.col("title") != MANAGER_TITLE) | F.col("title").isNull()).alias("employees"))
     return per.withColumn("per_manager", F.when(F.col("managers") > 0, F.floor(F.col("employees") / F.col("managers")))
                           .cast("bigint"))
+
+
+def salary_by_title_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and mean salary per title over the joined workforce file, repeated rows kept.
+
+    Unlike the per-employee title report, an employee listed in several departments counts once
+    per department row, as in the file that feeds the dashboards.
+    """
+    return (final_data(spark, base).groupBy("title")
+            .agg(F.count(F.lit(1)).alias("rows"), F.avg("salary").cast("double").alias("avg_salary")))

@@ -221,3 +221,7 @@ SELECT dept_name, count(*) FILTER (WHERE title = 'Manager') AS managers,
                   / nullif(count(*) FILTER (WHERE title = 'Manager'), 0)) AS BIGINT) AS per_manager
 FROM {_STAFF_DEPT} GROUP BY 1
 """
+
+SALARY_BY_TITLE_ROWS_SQL = f"""
+SELECT title, count(*) AS rows, avg(salary)::DOUBLE AS avg_salary FROM ({FINAL_DATA_SQL}) GROUP BY title
+"""

@@ -43,6 +43,7 @@ CASES = [
     (R.joined_lines, Q.JOINED_LINES_SQL),
     (R.total_payment, Q.TOTAL_PAYMENT_SQL),
     (R.profit_pct, Q.PROFIT_PCT_SQL),
+    (R.avg_categories_per_order, Q.AVG_CATEGORIES_PER_ORDER_SQL),
 ]
 
 
