@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from tallyspark.functions.calendar import whole_years
 from tallyspark.functions.numeric import equal_width_bin, exact_ratio_rounded, pct, ratio
 from tallyspark.functions.text import norm_lower, norm_upper, strict_bigint
+from tallyspark.operators.pick import first_per_key
 from tallyspark.operators.quantiles import exact_quantiles
 from tallyspark.operators.rank import ntile, row_number
 from tallyspark.session import bounded_broadcast
@@ -401,13 +402,18 @@ def last_name_frequency(spark: SparkSession, base: str) -> DataFrame:
     return row_number(per, [F.col("staff").desc(), F.col("last_name")], "rank")
 
 
-def dashboard_kpis(spark: SparkSession, base: str, dept_name: str = "All", title: str = "All",
-                   sex: str = "All", rating: str = "All") -> DataFrame:
-    """Dashboard figures over staff-department rows passing the chosen facets (``All`` = any)."""
-    rows = staff_by_dept(spark, base)
+def _faceted(rows: DataFrame, dept_name: str, title: str, sex: str, rating: str) -> DataFrame:
+    """Rows passing the dashboard facets; ``All`` leaves a facet open."""
     for col, val in (("dept_name", dept_name), ("title", title), ("sex", sex), ("last_performance_rating", rating)):
         if val != "All":
             rows = rows.where(F.col(col) == F.lit(val))
+    return rows
+
+
+def dashboard_kpis(spark: SparkSession, base: str, dept_name: str = "All", title: str = "All",
+                   sex: str = "All", rating: str = "All") -> DataFrame:
+    """Dashboard figures over staff-department rows passing the chosen facets (``All`` = any)."""
+    rows = _faceted(staff_by_dept(spark, base), dept_name, title, sex, rating)
     return rows.agg(F.countDistinct("emp_no").alias("staff"), F.avg("age").cast("double").alias("avg_age"),
                     F.avg("salary").cast("double").alias("avg_salary"),
                     pct(F.count_if(F.col("left")), F.count(F.lit(1))).alias("left_pct"))
@@ -507,3 +513,18 @@ def salary_by_title_rows(spark: SparkSession, base: str) -> DataFrame:
     """
     return (final_data(spark, base).groupBy("title")
             .agg(F.count(F.lit(1)).alias("rows"), F.avg("salary").cast("double").alias("avg_salary")))
+
+
+def headcount_by_first_department(spark: SparkSession, base: str, dept_name: str = "All", title: str = "All",
+                                  sex: str = "All", rating: str = "All") -> DataFrame:
+    """Staff per department after keeping one staff-department row per employee, with shares.
+
+    The dashboard's department pie counts each employee once.  The extract has no row order to
+    call "first", so the row kept is the employee's one with the smallest dept_no.  Facets filter
+    the rows before the pick, as on the dashboard.  The pick is an aggregate per employee, so an
+    employee listed in many departments never lands whole in one task.
+    """
+    rows = _faceted(staff_by_dept(spark, base), dept_name, title, sex, rating)
+    one = first_per_key(rows, ["emp_no"], [F.col("dept_no")], ["dept_name"])
+    per = one.groupBy("dept_name").agg(F.count(F.lit(1)).alias("staff"))
+    return per.withColumn("pct", pct(F.col("staff"), F.sum("staff").over(Window.partitionBy())))

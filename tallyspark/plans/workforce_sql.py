@@ -225,3 +225,8 @@ FROM {_STAFF_DEPT} GROUP BY 1
 SALARY_BY_TITLE_ROWS_SQL = f"""
 SELECT title, count(*) AS rows, avg(salary)::DOUBLE AS avg_salary FROM ({FINAL_DATA_SQL}) GROUP BY title
 """
+
+HEADCOUNT_BY_FIRST_DEPARTMENT_SQL = f"""
+WITH one AS (SELECT emp_no, arg_min(dept_name, dept_no) AS dept_name FROM {_STAFF_DEPT} GROUP BY emp_no)
+SELECT dept_name, count(*) AS staff, 100.0 * count(*) / sum(count(*)) OVER () AS pct FROM one GROUP BY 1
+"""

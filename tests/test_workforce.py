@@ -39,6 +39,7 @@ CASES = [
     (W.headcount_by_title, Q.HEADCOUNT_BY_TITLE_SQL),
     (W.salary_by_dept, Q.SALARY_BY_DEPT_SQL),
     (W.salary_by_title_rows, Q.SALARY_BY_TITLE_ROWS_SQL),
+    (W.headcount_by_first_department, Q.HEADCOUNT_BY_FIRST_DEPARTMENT_SQL),
     (W.manager_salary_by_dept, Q.MANAGER_SALARY_BY_DEPT_SQL),
     (W.peak_hire_months, Q.PEAK_HIRE_MONTHS_SQL),
     (W.employees_per_manager_by_dept, Q.EMPLOYEES_PER_MANAGER_BY_DEPT_SQL),
