@@ -657,3 +657,20 @@ def avg_categories_per_order(spark: SparkSession, base: str) -> DataFrame:
                 .agg(F.countDistinct("category").alias("categories")))
     return per.agg(F.avg("categories").cast("double").alias("avg_categories_per_order"),
                    F.count(F.lit(1)).alias("orders"))
+
+
+def sales_by_store_month(spark: SparkSession, base: str) -> DataFrame:
+    """Sales, profit, orders and units per delivering store and calendar month of the bill.
+
+    A store-performance trend over the uncleaned unit rows.  Rows are first summed per (store,
+    month, order), a partial aggregate, so a store carrying a large share of all rows is reduced
+    on the map side before its distinct orders are counted.
+    """
+    u = units(spark, base).where(F.col("bill_ts").isNotNull())
+    per_order = (u.groupBy("delivered_store_id", F.year("bill_ts").alias("year"), F.month("bill_ts").alias("month"),
+                           "order_id")
+                  .agg(F.sum("sales").alias("sales"), F.sum("profit").alias("profit"), F.count(F.lit(1)).alias("units")))
+    return (per_order.groupBy(F.col("delivered_store_id").alias("store_id"), F.col("year").cast("int").alias("year"),
+                              F.col("month").cast("int").alias("month"))
+            .agg(money_sum("sales").alias("sales"), money_sum("profit").alias("profit"),
+                 F.count("order_id").alias("orders"), F.sum("units").alias("units")))

@@ -318,3 +318,10 @@ SELECT avg(n)::DOUBLE AS avg_categories_per_order, count(*) AS orders FROM (
     SELECT l.order_id, count(DISTINCT c.category) AS n FROM ({CLEAN_ORDERS_SQL}) l JOIN {_CATS} c USING (product_id)
     GROUP BY l.order_id)
 """
+
+SALES_BY_STORE_MONTH_SQL = f"""
+SELECT delivered_store_id AS store_id, CAST(year(bill_ts) AS INTEGER) AS year, CAST(month(bill_ts) AS INTEGER) AS month,
+       CAST(sum(sales) AS DECIMAL(38,2)) AS sales, CAST(sum(profit) AS DECIMAL(38,2)) AS profit,
+       count(DISTINCT order_id) AS orders, count(*) AS units
+FROM {_UNITS} WHERE bill_ts IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -44,6 +44,7 @@ CASES = [
     (R.total_payment, Q.TOTAL_PAYMENT_SQL),
     (R.profit_pct, Q.PROFIT_PCT_SQL),
     (R.avg_categories_per_order, Q.AVG_CATEGORIES_PER_ORDER_SQL),
+    (R.sales_by_store_month, Q.SALES_BY_STORE_MONTH_SQL),
 ]
 
 
