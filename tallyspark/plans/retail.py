@@ -114,22 +114,24 @@ def _distinct_count(df: DataFrame, expr: Column, name: str) -> DataFrame:
 # Cleaning and staging
 # ---------------------------------------------------------------------------------------------
 
-def order_conflicts_from_lines(lines: DataFrame) -> DataFrame:
-    """Per order: which consistency rules it breaks, from grouped lines.
-
-    Every aggregate here is a hash aggregate with map-side combining: distinct counts for the
-    text columns (store, customer), and ``min <> max`` for the fixed-width ones (bill time and the
-    three prices), which needs no distinct expansion.  Both halves come out partitioned by
-    ``order_id``, so joining them adds no shuffle.  The order's line total rides along, so the
-    payment check needs no second pass over the lines.
+def order_conflicts_from_rows(rows: DataFrame) -> DataFrame:
+    """Per order: which consistency rules it breaks, read straight from the unit rows.
+
+    The rules are insensitive to repeated rows, and the order's row count and line total (the
+    sum of (mrp - discount) over its unit rows, equal to the sum of its grouped line totals) are
+    plain sums, so no grouping into lines is needed first.  Every aggregate is a hash aggregate
+    with map-side combining: distinct counts for the text columns (store, customer), and
+    ``min <> max`` for the fixed-width ones (bill time and the three prices), which needs no
+    distinct expansion.  Both halves come out partitioned by ``order_id``, so joining them adds
+    no shuffle.
     """
-    per_order = lines.groupBy("order_id").agg(
+    per_order = rows.groupBy("order_id").agg(
         (F.countDistinct("delivered_store_id") > 1).alias("store"),
         (F.countDistinct("customer_id") > 1).alias("customer"),
         (F.min("bill_ts") != F.max("bill_ts")).alias("bill_ts"),
-        F.sum("quantity").alias("rows"),
-        F.sum("total_amounts").alias("line_total"))
-    price = (lines.groupBy("order_id", "product_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.col("mrp") - F.col("discount")).alias("line_total"))
+    price = (rows.groupBy("order_id", "product_id").agg(
         ((F.min("cost_per_unit") != F.max("cost_per_unit")) | (F.min("mrp") != F.max("mrp"))
          | (F.min("discount") != F.max("discount"))).alias("price"))
         .groupBy("order_id").agg(F.bool_or("price").alias("price")))
@@ -144,8 +146,9 @@ def _conflict_rows(flags: DataFrame) -> DataFrame:
 
 def clean_orders_frames(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     """All frames of the retail cleaning job (lazy): cleaned lines, payments, drop counts."""
-    grouped = group_lines(read(spark, base, "order_lines", *LINE_KEYS))
-    flags = order_conflicts_from_lines(grouped)
+    raw = read(spark, base, "order_lines", *LINE_KEYS)
+    grouped = group_lines(raw)
+    flags = order_conflicts_from_rows(raw)
     broken = F.col("store") | F.col("customer") | F.col("bill_ts") | F.col("price")
     bad = flags.where(broken)
     checked = (flags.where(~broken).select("order_id", "line_total")
@@ -217,8 +220,7 @@ def run_joined_lines(spark: SparkSession, base: str, out_path: str) -> DataFrame
 
 def order_conflicts(spark: SparkSession, base: str) -> DataFrame:
     """One row per order and broken consistency rule, with the order's row count."""
-    grouped = group_lines(read(spark, base, "order_lines", *LINE_KEYS))
-    return _conflict_rows(order_conflicts_from_lines(grouped))
+    return _conflict_rows(order_conflicts_from_rows(read(spark, base, "order_lines", *LINE_KEYS)))
 
 
 def payment_mismatch(spark: SparkSession, base: str) -> DataFrame:
