@@ -468,11 +468,24 @@ def single_vs_multi_category(spark: SparkSession, base: str) -> DataFrame:
 # Baskets and categories
 # ---------------------------------------------------------------------------------------------
 
-def _pairs_among(order_products: DataFrame) -> DataFrame:
-    a, b = order_products.alias("a"), order_products.alias("b")
-    return (a.join(b, (F.col("a.order_id") == F.col("b.order_id")) & (F.col("a.product_id") < F.col("b.product_id")))
-             .groupBy(F.col("a.product_id").alias("product_a"), F.col("b.product_id").alias("product_b"))
-             .agg(F.count(F.lit(1)).alias("orders")))
+def _pairs_among(order_products: DataFrame, bucket_products: int = 1000) -> DataFrame:
+    """Orders per product pair (a < b) among distinct (order_id, product_id) rows.
+
+    An order with n products is split into ceil(n / ``bucket_products``) buckets by a hash of
+    the first product of the pair, and its rows on the other side are repeated once per bucket;
+    the join runs on (order, bucket).  A large order's pairs are thus formed by many tasks, each
+    holding at most ``bucket_products`` first products, instead of all in the one task that owns
+    the order.  Orders no larger than a bucket are not repeated at all.
+    """
+    sizes = order_products.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
+    op = order_products.join(sizes, "order_id")
+    buckets = F.greatest(F.lit(1), F.ceil(F.col("_n") / float(bucket_products))).cast("int")
+    a = op.select("order_id", F.col("product_id").alias("product_a"),
+                  F.pmod(F.xxhash64("product_id"), buckets).cast("int").alias("_s"))
+    b = op.select("order_id", F.col("product_id").alias("product_b"),
+                  F.explode(F.sequence(F.lit(0), buckets - 1)).alias("_s"))
+    return (a.join(b, ["order_id", "_s"]).where(F.col("product_a") < F.col("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")))
 
 
 def top_pairs(spark: SparkSession, base: str, k: int = 10, probe_products: int = 50) -> DataFrame:

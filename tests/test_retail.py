@@ -76,3 +76,20 @@ def test_top_pairs_brute_force(spark, scratch, probe):
     want = sorted(((a, b, n) for (a, b), n in counts.items()), key=lambda x: (-x[2], x[0], x[1]))[:10]
     got = [tuple(r) for r in R.top_pairs(spark, scratch, k=10, probe_products=probe).collect()]
     assert got == want
+
+
+def test_pair_counts_with_large_orders_split(spark):
+    import itertools
+    from collections import Counter
+
+    # Made-up baskets: one order far larger than a bucket, one with a single product, and
+    # small ones that share products with the large one.
+    baskets = {"big": [f"p{i:02d}" for i in range(40)], "one": ["p00"],
+               "s1": ["p01", "p02", "p03"], "s2": ["p02", "p03"], "s3": ["p39", "p00", "x"]}
+    rows = [(o, p) for o, items in baskets.items() for p in items] + [("s2", "p02")]
+    df = spark.createDataFrame(rows, "order_id string, product_id string").distinct()
+    want = Counter(pair for items in baskets.values() for pair in itertools.combinations(sorted(set(items)), 2))
+    for bucket in (3, 1000):
+        got = {(r["product_a"], r["product_b"]): r["orders"]
+               for r in R._pairs_among(df, bucket_products=bucket).collect()}
+        assert got == dict(want)
