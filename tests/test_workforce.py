@@ -62,6 +62,15 @@ def test_dashboard_facets(spark, small):
     assert nothing["staff"] == 0 and nothing["avg_age"] is None and nothing["left_pct"] is None
 
 
+def test_first_department_facets_filter_before_the_pick(spark, small):
+    got = spark_rows(W.headcount_by_first_department(spark, small, sex="F"))
+    sql = f"""
+WITH one AS (SELECT emp_no, arg_min(dept_name, dept_no) AS dept_name FROM {Q._STAFF_DEPT} WHERE sex = 'F' GROUP BY emp_no)
+SELECT dept_name, count(*) AS staff, 100.0 * count(*) / sum(count(*)) OVER () AS pct FROM one GROUP BY 1
+"""
+    assert_same_rows(got, duck_rows(small, sql))
+
+
 def test_csv_round_trip_and_bad_lines(spark, odd, scratch):
     out = os.path.join(scratch, "final")
     as_of = W.run_final_data(spark, odd, out)
