@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from tallyspark.plans import cards, retail, workforce
+from tallyspark.plans import cards, profiling, retail, workforce
 
 
 def plan_text(df) -> str:
@@ -47,3 +47,20 @@ def test_conflict_checks_use_hash_aggregation(spark, small):
 def test_fixed_dimensions_are_broadcast(spark, small):
     text = plan_text(retail.categories_per_bill_region(spark, small))
     assert text.count("BroadcastExchange") >= 2
+
+
+SCALAR_FIGURES = [retail.kpi_totals, retail.customer_averages, retail.top10_expensive, retail.all_channel_customers,
+                  workforce.workforce_kpis, workforce.top_salary_rows, workforce.project_load, workforce.age_histogram,
+                  cards.clean_join, profiling.duplicates, profiling.density_by_label]
+
+
+@pytest.mark.parametrize("fn", SCALAR_FIGURES, ids=[f.__name__ for f in SCALAR_FIGURES])
+def test_scalar_figures_need_no_nested_loop_join(spark, small, fn):
+    text = plan_text(fn(spark, small))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_pairs_join_on_order_and_bucket(spark, small):
+    op = spark.read.parquet(f"{small}/order_lines.parquet").select("order_id", "product_id").distinct()
+    text = plan_text(retail._pairs_among(op))
+    assert re.search(r"Left keys \[2\]: \[order_id#\d+, _s#\d+\]", text), text
