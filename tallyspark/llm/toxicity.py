@@ -200,6 +200,17 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "text_key")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, whose score is below the limit for toxic text."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value.scores(batch.column(text_col)) < TOXIC))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def scored_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of the whole ``documents`` table, learnt from ``labels.toxic``."""
     docs = read(spark, tables, "documents", "doc_id", "text")
