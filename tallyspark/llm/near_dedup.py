@@ -6,14 +6,14 @@ is linked only after comparing the full shingle sets.
 
 Texts with equal sets are one node from the start.  Within a band, every text is compared with
 the band's first text (its hub) only, which joins a large group of copies with one comparison per
-copy.  In bands that this leaves in several groups, the texts without a link to the hub are
-compared with each other and, if they are close enough to the hub for the triangle inequality to
-allow a link, with the texts linked to it.
+copy.  Texts that this leaves outside their hub's group are then compared with all texts of the
+same hub, in blocks of bounded size that give out nothing but links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +28,11 @@ from tallyspark.sources.tables import read
 #: 90 permutations give 180 values in 36 bands of 5: a pair at a similarity of 0.8 shares no band
 #: with a probability of (1 - 0.8 ** 5) ** 36, less than one in a million.
 PERMUTATIONS, BAND_VALUES = 90, 5
-#: One bit of each value is kept to rule pairs out before reading their texts.  At a similarity of
-#: 0.8, 18 of 180 bits differ on average, and more than 40 less than once in a million pairs;
-#: at 0.6, 36 differ, and more than 66 as rarely.
-MOST_BITS_LINKED, MOST_BITS_NEAR_HUB = 40, 66
+#: One bit of each value is kept to rule pairs out before reading their texts: at a similarity of
+#: 0.8, 18 of 180 bits differ on average, and more than 40 less than once in a million pairs.
+MOST_BITS = 40
+#: Texts on each side of a block.
+BLOCK_TEXTS = 500
 _HASHES_AT_ONCE = 8192
 
 _random = np.random.default_rng(20)
@@ -95,14 +96,50 @@ def _compare(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iter
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def _block_links(names: list[tuple[int, int, bool]], sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Links between the asking texts of a block and its other texts, if of different groups."""
+    asking = [k for k, name in enumerate(names) if name[2]]
+    others = [k for k, name in enumerate(names) if not name[2]]
+    if not asking or not others:
+        return
+    sizes = np.array([len(sets[k]) for k in others])
+    known, place = np.unique(np.concatenate([sets[k] for k in others]), return_inverse=True)
+    owner = np.repeat(np.arange(len(others)), sizes)
+    for k in asking:
+        at = np.minimum(np.searchsorted(known, sets[k]), len(known) - 1)
+        shared = np.zeros(len(known), dtype=bool)
+        shared[at[known[at] == sets[k]]] = True
+        both = np.bincount(owner[shared[place]], minlength=len(others))
+        for other in np.flatnonzero(100 * both >= percent * (len(sets[k]) + sizes - both)).tolist():
+            node, group, _ = names[others[other]]
+            if group != names[k][1]:
+                yield names[k][0], node
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Go through rows sorted by block, a block at a time."""
+    block, names, sets = None, [], []
+    for batch in chain(batches, [None]):
+        links = []
+        rows = zip(*(batch.column(c).to_pylist() for c in ("block", "node", "group", "asks")), _shingle_sets(batch.column("text"), size)) if batch else [(None,) * 5]
+        for key, node, group, asks, hashes in rows:
+            if key != block:
+                links += _block_links(names, sets, percent)
+                block, names, sets = key, [], []
+            names.append((node, group, asks))
+            sets.append(hashes)
+        a, b = zip(*links) if links else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
 def _differing_bits(a: str, b: str) -> Column:
     return sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(3)), F.lit(0))
 
 
-def _alike(percent: int, most_bits: int = MOST_BITS_LINKED) -> Column:
+def _alike(percent: int) -> Column:
     """What any linked pair (size_a, bits_a, size_b, bits_b) fulfils."""
     return ((100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-            & (_differing_bits("bits_a", "bits_b") <= most_bits))
+            & (_differing_bits("bits_a", "bits_b") <= MOST_BITS))
 
 
 def _as(nodes: DataFrame, side: str) -> DataFrame:
@@ -110,14 +147,41 @@ def _as(nodes: DataFrame, side: str) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes that are linked, by their documents' full texts."""
-    pairs = pairs.select("a", "b").distinct().checkpoint(eager=True)
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    found = (nodes.join(wanted, "node").select("node", "source.*")
-             .join(texts, ["doc_id", "text_key"]).select("node", "text"))
-    return (pairs.join(found.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(found.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-            .mapInArrow(lambda batches: _compare(batches, size, percent), "a long, b long"))
+    """The pairs (a, b) of nodes that are linked: signatures rule most out, full texts decide."""
+    likely = pairs.select("a", "b").distinct().join(_as(nodes, "a"), "a").join(_as(nodes, "b"), "b").where(_alike(percent)).select("a", "b")
+    return (likely.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+            .mapInArrow(lambda batches: _compare(batches, size, percent), "a long, b long").checkpoint(eager=True))
+
+
+def _mixed_bands(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The texts (band, node, hub, group, hub_group) of bands that are not all in their hub's group yet."""
+    placed = (members.join(groups.select(F.col("a").alias("node"), F.col("b").alias("group")), "node", "left")
+              .join(groups.select(F.col("a").alias("hub"), F.col("b").alias("hub_group")), "hub", "left")
+              .select("band", "node", "hub", F.coalesce("group", "node").alias("group"), F.coalesce("hub_group", "hub").alias("hub_group")))
+    return placed.join(placed.where("group <> hub_group").select("band").distinct(), "band", "left_semi").checkpoint(eager=True)
+
+
+def _links_of_outsiders(mixed: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Compare each text outside its hub's group with all texts of that hub, in blocks.
+
+    Rows and columns of blocks are numbered by hash; a text takes part in a block for every number
+    of the other side, so work spreads over tasks however large one hub's group is.
+    """
+    here = mixed.select("hub", "node", "group", "hub_group").distinct()
+    here = here.union(here.select("hub", F.col("hub").alias("node"), F.col("hub_group").alias("group"), "hub_group").distinct())
+    counts = here.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).alias("columns"),
+                                     F.ceil(F.sum((F.col("group") != F.col("hub_group")).cast("long")) / BLOCK_TEXTS).alias("rows"))
+    numbered = here.join(counts, "hub")
+    side = lambda own, other: F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col(other) - 1),
+                                                    lambda k: F.struct(F.pmod(F.xxhash64("node"), own).alias("own"), k.alias("other"))))
+    asking = (numbered.where("group <> hub_group").withColumn("at", side("rows", "columns"))
+              .select("node", "group", F.lit(True).alias("asks"), F.xxhash64("hub", "at.own", "at.other").alias("block")))
+    others = (numbered.withColumn("at", side("columns", "rows"))
+              .select("node", "group", F.lit(False).alias("asks"), F.xxhash64("hub", "at.other", "at.own").alias("block")))
+    return (asking.union(others).join(texts, "node").repartition("block").sortWithinPartitions("block")
+            .select("block", "node", "group", "asks", "text")
+            .mapInArrow(lambda batches: _compare_blocks(batches, size, percent), "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -144,32 +208,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     in_band = nodes.select("node", F.explode("bands").alias("band"))
     hubs = in_band.groupBy("band").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
     members = in_band.join(hubs.select("band", "hub"), "band").where("node <> hub").checkpoint(eager=True)
-    spokes = (members.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-              .join(_as(nodes, "a"), "a").join(_as(nodes, "b"), "b")
-              .where(_differing_bits("bits_a", "bits_b") <= MOST_BITS_NEAR_HUB)
-              .withColumn("alike", _alike(percent)).select("a", "b", "alike").checkpoint(eager=True))
-    links = _confirmed(spokes.where("alike"), nodes, texts, shingle_words, percent).checkpoint(eager=True)
+    involved = members.select("node").union(members.select("hub")).distinct()
+    wording = (nodes.join(involved, "node").select("node", "source.*").join(texts, ["doc_id", "text_key"])
+               .select("node", "text").checkpoint(eager=True))
+    links = _confirmed(members.select(F.col("node").alias("a"), F.col("hub").alias("b")), nodes, wording, shingle_words, percent)
     groups = components(links)
-
-    # Bands whose texts are not all connected yet, and in them the texts without a link to the hub.
-    group_of = groups.select(F.col("a").alias("node"), F.col("b").alias("group"))
-    grouped = (members.join(group_of, "node", "left")
-               .join(groups.select(F.col("a").alias("hub"), F.col("b").alias("hub_group")), "hub", "left")
-               .select("band", "node", "hub", F.coalesce("group", "node").alias("group"), F.coalesce("hub_group", "hub").alias("hub_group")))
-    grouped = grouped.join(grouped.where("group <> hub_group").select("band").distinct(), "band", "left_semi")
-    to_hub = links.select(F.col("a").alias("node"), F.col("b").alias("hub"))
-    loose = grouped.join(to_hub, ["node", "hub"], "left_anti")
-    near = (loose.where("group <> hub_group")
-            .join(spokes.select(F.col("a").alias("node"), F.col("b").alias("hub")), ["node", "hub"], "left_semi"))
-    tied = grouped.join(to_hub, ["node", "hub"], "left_semi").join(near.select("band").distinct(), "band", "left_semi")
-    with_facts = lambda rows, side: (rows.join(nodes.select("node", "n_shingles", "bits"), "node")
-                                     .select("band", F.col("node").alias(side), F.col("group").alias(f"group_{side}"),
-                                             F.col("n_shingles").alias(f"size_{side}"), F.col("bits").alias(f"bits_{side}")))
-    apart = (F.col("group_a") != F.col("group_b")) & _alike(percent)
-    rest = (with_facts(loose, "a").join(with_facts(loose, "b"), "band").where((F.col("a") < F.col("b")) & apart).select("a", "b")
-            .union(with_facts(near, "a").join(with_facts(tied, "b"), "band").where(apart).select("a", "b")))
-    more = _confirmed(rest, nodes, texts, shingle_words, percent)
-    groups = components(groups.union(more))
+    groups = components(groups.union(_links_of_outsiders(_mixed_bands(members, groups), wording, shingle_words, percent)))
 
     named = nodes.join(groups.withColumnRenamed("a", "node"), "node", "left").select("set", "n_shingles", "source.doc_id", F.coalesce("b", "node").alias("group"))
     smallest = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
