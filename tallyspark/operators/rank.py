@@ -71,9 +71,9 @@ def ntile(df: DataFrame, order: Sequence[Column], k: int, out: str = "tile",
 
 def row_number(df: DataFrame, order: Sequence[Column], out: str = "rank",
                partition_by: Sequence[str] = ()) -> DataFrame:
-    """Distributed 1-based ROW_NUMBER over ``order`` (which must end with a unique key)."""
+    """Distributed 1-based ROW_NUMBER, a bigint, over ``order`` (which must end with a unique key)."""
     idx = ordered_index(df, order, partition_by)
-    return idx.withColumn(out, (F.col("_pos") + 1).cast("int")).drop("_pos", "_n")
+    return idx.withColumn(out, F.col("_pos") + 1).drop("_pos", "_n")
 
 
 def small_rank(df: DataFrame, order: Sequence[Column], out: str = "rank") -> DataFrame:

@@ -63,7 +63,7 @@ def clean_join(spark: SparkSession, base: str) -> DataFrame:
     minor_age = j.where(F.col("age") < 18).agg(F.avg("age").cast("double")).scalar()
     limit = F.col("credit_limit")
     return j.select(
-        F.col("n").cast("bigint").alias("serial"), "customer_no", "customer",
+        F.col("n").alias("serial"), "customer_no", "customer",
         F.when(F.col("age") < 18, minor_age).otherwise(F.col("age").cast("double")).alias("age"),
         "city", "product", "credit_limit",
         parse_day_mon_yy(F.col("_sm")).alias("spend_month"), "spend_type",

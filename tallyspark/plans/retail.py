@@ -312,19 +312,24 @@ def geo_counts(spark: SparkSession, base: str) -> DataFrame:
     return c.unionByName(s)
 
 
+def exact_mean(col: str) -> Column:
+    """The mean of a decimal column as a double, from its exact sum."""
+    return F.sum(col).cast("double") / F.count(col)
+
+
 def customer_averages(spark: SparkSession, base: str) -> DataFrame:
-    """Per-order and per-customer averages, exact (decimal means cast to double at the end)."""
+    """Per-order and per-customer averages, exact (a decimal mean would be rounded, so exact sums are divided as doubles)."""
     u = units(spark, base)
     per_order = u.groupBy("order_id").agg(F.sum("sales").alias("s"), F.sum("discount").alias("d"))
     per_cust = (u.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
                  .agg(F.sum("sales").alias("s"), F.sum("discount").alias("d"), F.sum("profit").alias("p"),
                       F.count(F.lit(1)).alias("n")))
-    o = per_order.agg(F.avg("s").cast("double").alias("avg_order_value"),
-                      F.avg("d").cast("double").alias("avg_discount_per_order"),
+    o = per_order.agg(exact_mean("s").alias("avg_order_value"),
+                      exact_mean("d").alias("avg_discount_per_order"),
                       F.count(F.lit(1)).alias("_orders"))
-    c = per_cust.agg(F.avg("s").cast("double").alias("avg_sales_per_customer"),
-                     F.avg("d").cast("double").alias("avg_discount_per_customer"),
-                     F.avg("p").cast("double").alias("avg_profit_per_customer"),
+    c = per_cust.agg(exact_mean("s").alias("avg_sales_per_customer"),
+                     exact_mean("d").alias("avg_discount_per_customer"),
+                     exact_mean("p").alias("avg_profit_per_customer"),
                      F.avg("n").cast("double").alias("avg_rows_per_customer"))
     r = u.agg(F.count(F.lit(1)).alias("_rows"))
     out = _one_row(o, c, r)
@@ -448,7 +453,7 @@ def discount_seekers(spark: SparkSession, base: str) -> DataFrame:
     return tagged.groupBy("category").agg(
         F.countDistinct("customer_id").alias("customers"), money_sum("sales").alias("sales"),
         F.countDistinct("order_id").alias("orders"),
-        (F.sum("sales") / F.sum("rows")).cast("double").alias("avg_row_value"))
+        (F.sum("sales").cast("double") / F.sum("rows")).alias("avg_row_value"))
 
 
 def single_vs_multi_category(spark: SparkSession, base: str) -> DataFrame:

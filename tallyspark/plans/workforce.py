@@ -51,6 +51,10 @@ FINAL_SCHEMA = T.StructType([
     T.StructField("tenure", T.IntegerType())])
 
 
+#: How text survives the CSV file: quotes doubled, spaces and line breaks kept, "" apart from NULL.
+CSV_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 # ---------------------------------------------------------------------------------------------
 # Bases
 # ---------------------------------------------------------------------------------------------
@@ -121,10 +125,8 @@ def run_final_data(spark: SparkSession, base: str, out_dir: str) -> str:
     readers of the folder), so scoring jobs can reuse the same reference day.
     """
     df = final_data(spark, base)
-    df.write.mode("overwrite").option("header", True).csv(out_dir)
-    as_of = read(spark, base, "employees", "emp_no", "last_date") \
-        .join(dept_members(spark, base), "emp_no") \
-        .agg(F.max("last_date").cast("string").alias("as_of"))
+    df.write.mode("overwrite").options(**CSV_TEXT).csv(out_dir)
+    as_of = df.agg(F.max("last_date").cast("string").alias("as_of"))
     as_of.coalesce(1).write.mode("overwrite").json(f"{out_dir}/_as_of")
     value = spark.read.json(f"{out_dir}/_as_of").collect()
     return value[0]["as_of"] if value and "as_of" in value[0] else None
@@ -136,7 +138,7 @@ class MissingColumns(ValueError):
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
     """Column names in the header of a CSV folder."""
-    return spark.read.option("header", True).csv(path).columns
+    return spark.read.options(**CSV_TEXT, multiLine=True).csv(path).columns
 
 
 def reload_final_csv(spark: SparkSession, path: str, required: Sequence[str] = tuple(FINAL_COLUMNS)) -> tuple[DataFrame, DataFrame]:
@@ -160,7 +162,7 @@ def reload_final_csv(spark: SparkSession, path: str, required: Sequence[str] = t
             dtype = T.StringType()
         fields.append(T.StructField(name, dtype))
     fields.append(T.StructField("_corrupt", T.StringType()))
-    parsed = (spark.read.schema(T.StructType(fields)).option("header", True).option("mode", "PERMISSIVE")
+    parsed = (spark.read.schema(T.StructType(fields)).options(**CSV_TEXT, multiLine=True).option("mode", "PERMISSIVE")
               .option("columnNameOfCorruptRecord", "_corrupt").csv(path))
     for name, dtype in known.items():
         if isinstance(dtype, T.DateType) and name in header:
@@ -399,7 +401,7 @@ def top_salary_rows(spark: SparkSession, base: str) -> DataFrame:
 def last_name_frequency(spark: SparkSession, base: str) -> DataFrame:
     """Staff per last name, ranked from the most frequent (ties by name)."""
     per = staff(spark, base).groupBy("last_name").agg(F.count(F.lit(1)).alias("staff"))
-    return row_number(per, [F.col("staff").desc(), F.col("last_name")], "rank")
+    return row_number(per, [F.col("staff").desc(), F.col("last_name")], "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
 def _faceted(rows: DataFrame, dept_name: str, title: str, sex: str, rating: str) -> DataFrame:
@@ -459,13 +461,15 @@ def staged_final_reload(spark: SparkSession, base: str) -> DataFrame:
     """Write the joined file to a fresh folder in the shared staging area and load it back.
 
     This is the dashboard's load path end to end: the CSV folder is what the workforce job
-    publishes, and the dashboard reads it with the declared schema.
+    publishes, and the dashboard reads it with the declared schema.  Lines that do not read are
+    kept beside the data, in ``<folder>/_skipped_lines``.
     """
     from tallyspark.session import staging_path
 
     out = staging_path(spark, "workforce-final")
     run_final_data(spark, base, out)
-    rows, _ = reload_final_csv(spark, out)
+    rows, skipped = reload_final_csv(spark, out)
+    skipped.write.mode("overwrite").json(f"{out}/_skipped_lines")
     return rows
 
 
@@ -493,7 +497,7 @@ def peak_hire_months(spark: SparkSession, base: str) -> DataFrame:
     """Hires per (year, month) of hire date, ranked from the busiest month (ties: earlier month)."""
     per = staff(spark, base).groupBy(F.year("hire_date").cast("int").alias("year"),
                                      F.month("hire_date").cast("int").alias("month")).agg(F.count(F.lit(1)).alias("hires"))
-    return row_number(per, [F.col("hires").desc(), F.col("year"), F.col("month")], "rank")
+    return row_number(per, [F.col("hires").desc(), F.col("year"), F.col("month")], "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
 def employees_per_manager_by_dept(spark: SparkSession, base: str) -> DataFrame:

@@ -34,7 +34,7 @@ class PageParser(HTMLParser):
         self.fields = list(fields)
         self.stack: list[list] = []          # [tag, captures opened by this element]
         self.cards: list[dict] = []
-        self.card_depth: int | None = None
+        self.open_cards: list[tuple[int, dict]] = []  # cards may lie inside cards that were never closed
         self.captures: dict[int, list[str]] = {}
         self.capture_target: dict[int, tuple[str, object]] = {}
         self.next_id = 0
@@ -70,11 +70,11 @@ class PageParser(HTMLParser):
             if k == "class" and v:
                 classes.update(v.split())
         opened = []
-        if self.card_depth is None and self.card_class in classes:
+        if self.card_class in classes:
             self.cards.append({name: None for name, _ in self.fields})
-            self.card_depth = len(self.stack)
-        elif self.card_depth is not None:
-            card = self.cards[-1]
+            self.open_cards.append((len(self.stack), self.cards[-1]))
+        elif self.open_cards:
+            card = self.open_cards[-1][1]
             for name, cls in self.fields:
                 if cls in classes and card.get(name) is None:
                     opened.append(self._open_capture(("field", (card, name))))
@@ -104,8 +104,8 @@ class PageParser(HTMLParser):
         for cid in opened:
             self._close_capture(cid)
         depth = len(self.stack)
-        if self.card_depth is not None and depth <= self.card_depth:
-            self.card_depth = None
+        while self.open_cards and depth <= self.open_cards[-1][0]:
+            self.open_cards.pop()
         if self.nav_depth is not None and depth <= self.nav_depth:
             self.nav_depth = None
 

@@ -28,12 +28,12 @@ MONEY = "decimal(38,2)"
 
 def order_line_stream(spark: SparkSession, source_dir: str, pattern: str = "order_lines*.parquet",
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files matching ``pattern`` in ``source_dir``, read as an append stream."""
-    sample = spark.read.option("pathGlobFilter", pattern).parquet(source_dir)
-    reader = spark.readStream.schema(sample.schema).option("pathGlobFilter", pattern)
+    """Parquet files, or folders of part files, matching ``pattern`` in ``source_dir`` as an append stream."""
+    path = f"{source_dir.rstrip('/')}/{pattern}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(path)
 
 
 def _write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
