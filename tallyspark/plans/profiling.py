@@ -104,3 +104,16 @@ def density_by_label(spark: SparkSession, base: str, columns: Sequence[str] = DE
                       (F.col("lo") + (F.col("bin") - 1) * width).alias("lo"),
                       (F.col("lo") + F.col("bin") * width).alias("hi"),
                       (F.col("n") / (F.col("class_rows") * width)).alias("density"))
+
+
+def table_info(spark: SparkSession, base: str, tables: Sequence[str] = ALL_TABLES) -> DataFrame:
+    """One row per column: its place in the table, its type and how many rows have a value."""
+    parts = []
+    for t in tables:
+        df = read(spark, base, t)
+        filled = df.agg(*[F.count(F.col(c)).alias(f"_n{i}") for i, c in enumerate(df.columns)])
+        facts = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
+                                   F.lit(f.dataType.simpleString().replace("timestamp_ntz", "timestamp")).alias("data_type"),
+                                   F.col(f"_n{i}").alias("non_null")) for i, f in enumerate(df.schema)])
+        parts.append(filled.select(F.lit(t).alias("table_name"), F.explode(facts).alias("f")).select("table_name", "f.*"))
+    return _union(parts)

@@ -57,3 +57,10 @@ SELECT g.column_name, g."left", g.bin, g.lo + (g.bin - 1) * ((g.hi - g.lo) / 10.
        coalesce(n.n, 0) / (g.class_rows * ((g.hi - g.lo) / 10.0)) AS density
 FROM g LEFT JOIN n ON g.column_name = n.column_name AND g."left" = n."left" AND g.bin = n.bin
 """
+
+# DuckDB's type names in lower case, as the profile spells them.
+TABLE_INFO_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, {k + 1} AS position, '{c}' AS column_name,
+        coalesce((SELECT replace(replace(replace(lower(typeof("{c}")), 'varchar', 'string'), 'integer', 'int'), ' with time zone', '') FROM {t} LIMIT 1), '') AS data_type,
+        (SELECT count("{c}") FROM {t}) AS non_null"""
+    for t, cols in TABLE_COLUMNS.items() for k, c in enumerate(cols))

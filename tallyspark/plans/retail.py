@@ -694,3 +694,21 @@ def sales_by_store_month(spark: SparkSession, base: str) -> DataFrame:
                               F.col("month").cast("int").alias("month"))
             .agg(money_sum("sales").alias("sales"), money_sum("profit").alias("profit"),
                  F.count("order_id").alias("orders"), F.sum("units").alias("units")))
+
+
+def store_category_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Each store's sales per category, with the category's share in the store and in the whole chain.
+
+    Unit rows are reduced to orders first, so a busy store is added up on the map side.
+    """
+    j = units(spark, base).join(categories(spark, base), "product_id")
+    per_order = j.groupBy("delivered_store_id", "category", "order_id").agg(
+        F.count(F.lit(1)).alias("units"), F.sum("sales").alias("sales"), F.sum("profit").alias("profit"))
+    per = per_order.groupBy("delivered_store_id", "category").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"), money_sum("sales").alias("sales"), money_sum("profit").alias("profit"))
+    store, chain = Window.partitionBy("delivered_store_id"), Window.partitionBy("category")
+    total = per.agg(F.sum("sales")).scalar()
+    rank = F.row_number().over(store.orderBy(F.desc("sales"), "category"))
+    return per.select("delivered_store_id", "category", "orders", "units", "sales", "profit",
+                      pct(F.col("sales"), F.sum("sales").over(store)).alias("store_pct"), pct(F.sum("sales").over(chain), total).alias("chain_pct"),
+                      rank.cast("int").alias("rank"))

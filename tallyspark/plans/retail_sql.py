@@ -325,3 +325,13 @@ SELECT delivered_store_id AS store_id, CAST(year(bill_ts) AS INTEGER) AS year, C
        count(DISTINCT order_id) AS orders, count(*) AS units
 FROM {_UNITS} WHERE bill_ts IS NOT NULL GROUP BY 1, 2, 3
 """
+
+STORE_CATEGORY_SALES_SQL = f"""
+WITH p AS (SELECT delivered_store_id, category, count(DISTINCT order_id) AS orders, count(*) AS units, sum(sales) AS sales, sum(profit) AS profit
+           FROM {_UNITS} JOIN {_CATS} USING (product_id) GROUP BY 1, 2)
+SELECT delivered_store_id, category, orders, units, sales, profit,
+       100.0 * sales::DOUBLE / nullif(sum(sales) OVER (PARTITION BY delivered_store_id), 0)::DOUBLE AS store_pct,
+       100.0 * (sum(sales) OVER (PARTITION BY category))::DOUBLE / nullif(sum(sales) OVER (), 0)::DOUBLE AS chain_pct,
+       CAST(row_number() OVER (PARTITION BY delivered_store_id ORDER BY sales DESC, category) AS INTEGER) AS rank
+FROM p
+"""

@@ -532,3 +532,55 @@ def headcount_by_first_department(spark: SparkSession, base: str, dept_name: str
     one = first_per_key(rows, ["emp_no"], [F.col("dept_no")], ["dept_name"])
     per = one.groupBy("dept_name").agg(F.count(F.lit(1)).alias("staff"))
     return per.withColumn("pct", pct(F.col("staff"), F.sum("staff").over(Window.partitionBy())))
+
+
+def employee_list(spark: SparkSession, base: str, hire_year: int | None = None, first_name: str | None = None,
+                  last_name_prefix: str | None = None, title: str | None = None, departments_in: Sequence[str] | None = None) -> DataFrame:
+    """Staff with name, sex, salary, title and department, one row per employee and department.
+
+    Filters that are set must all hold; texts are compared trimmed and without regard to case.
+    Staff without a department keep one row, with no department.
+    """
+    tidy = lambda text: text.strip().lower()
+    emp = read(spark, base, "employees").distinct()
+    if hire_year is not None:
+        emp = emp.where(F.year("hire_date") == hire_year)
+    if first_name is not None:
+        emp = emp.where(norm_lower("first_name") == tidy(first_name))
+    if last_name_prefix is not None:
+        emp = emp.where(F.startswith(norm_lower("last_name"), F.lit(tidy(last_name_prefix))))
+    members = dept_members(spark, base).distinct().join(departments(spark, base), "dept_no")
+    rows = emp.join(titles(spark, base), "emp_title_id", "left").join(members, "emp_no", "left")
+    if title is not None:
+        rows = rows.where(norm_lower("title") == tidy(title))
+    if departments_in is not None:
+        rows = rows.where(norm_lower("dept_name").isin([tidy(d) for d in departments_in]))
+    return rows.select("emp_no", "first_name", "last_name", "sex", "hire_date", "salary", "title", "dept_no", "dept_name")
+
+
+def avg_monthly_hires(spark: SparkSession, base: str) -> DataFrame:
+    """Staff, months in which anyone was hired, and hires per such month."""
+    per = read(spark, base, "employees").distinct().groupBy(F.trunc("hire_date", "month").alias("month")).agg(F.count(F.lit(1)).alias("hires"))
+    total = per.agg(F.coalesce(F.sum("hires"), F.lit(0)).alias("hires"), F.count(F.lit(1)).alias("months"))
+    return total.select("hires", "months", ratio(F.col("hires"), F.col("months")).alias("avg_monthly_hires"))
+
+
+def retention_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Share of staff still employed after each whole year of service, per title and (title NULL) overall.
+
+    Current staff count as at risk only up to their present tenure.  Counts per tenure year are
+    taken first, so the running sums go over a few dozen rows per title.
+    """
+    s = staff(spark, base).where("tenure >= 0").join(titles(spark, base), "emp_title_id", "left")
+    named = s.where("title IS NOT NULL").groupBy("title", "tenure")
+    counts = [F.count(F.lit(1)).alias("staff"), F.count_if(F.col("left")).alias("leavers")]
+    per = named.agg(*counts).unionByName(s.groupBy(F.lit(None).cast("string").alias("title"), "tenure").agg(*counts))
+    years = per.groupBy("title").agg(F.max("tenure").alias("last")).select("title", F.explode(F.sequence(F.lit(0), "last")).alias("year"))
+    per = per.select(F.col("title").alias("t"), F.col("tenure").alias("year"), "staff", "leavers")
+    full = years.join(per, years["title"].eqNullSafe(per["t"]) & (years["year"] == per["year"]), "left").select(
+        "title", years["year"], F.coalesce("staff", F.lit(0)).alias("staff"), F.coalesce("leavers", F.lit(0)).alias("leavers"))
+    onward = Window.partitionBy("title").orderBy(F.desc("year"))
+    so_far = Window.partitionBy("title").orderBy("year")
+    full = full.withColumn("at_risk", F.sum("staff").over(onward))
+    stayed = F.collect_list(1 - F.col("leavers") / F.col("at_risk")).over(so_far)
+    return full.select("title", F.col("year").cast("int"), "at_risk", "leavers", F.aggregate(stayed, F.lit(1.0), lambda a, b: a * b).alias("retained"))

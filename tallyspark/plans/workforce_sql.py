@@ -230,3 +230,26 @@ HEADCOUNT_BY_FIRST_DEPARTMENT_SQL = f"""
 WITH one AS (SELECT emp_no, arg_min(dept_name, dept_no) AS dept_name FROM {_STAFF_DEPT} GROUP BY emp_no)
 SELECT dept_name, count(*) AS staff, 100.0 * count(*) / sum(count(*)) OVER () AS pct FROM one GROUP BY 1
 """
+
+EMPLOYEE_LIST_SQL = f"""
+WITH m AS (SELECT DISTINCT emp_no, dept_no, dept_name FROM {_MEMBERS} JOIN {_DEPTS} USING (dept_no))
+SELECT e.emp_no, first_name, last_name, sex, hire_date, salary, title, dept_no, dept_name
+FROM (SELECT DISTINCT * FROM employees) e LEFT JOIN {_TITLES} USING (emp_title_id) LEFT JOIN m ON e.emp_no = m.emp_no
+"""
+
+AVG_MONTHLY_HIRES_SQL = """
+SELECT count(*) AS hires, count(DISTINCT date_trunc('month', hire_date)) AS months,
+       count(*)::DOUBLE / nullif(count(DISTINCT date_trunc('month', hire_date)), 0) AS avg_monthly_hires
+FROM (SELECT DISTINCT * FROM employees)
+"""
+
+RETENTION_CURVE_SQL = f"""
+WITH s AS (SELECT t.title, s.tenure, s."left" AS gone FROM {_STAFF} s LEFT JOIN {_TITLES} t USING (emp_title_id) WHERE s.tenure >= 0),
+     g AS (SELECT title, false AS everyone, tenure, gone FROM s WHERE title IS NOT NULL UNION ALL SELECT NULL, true, tenure, gone FROM s),
+     y AS (SELECT title, everyone, unnest(range(0, max(tenure) + 1)) AS year FROM g GROUP BY 1, 2),
+     r AS (SELECT y.title, y.everyone, y.year, count(*) AS at_risk, count(*) FILTER (WHERE gone AND tenure = y.year) AS leavers
+           FROM y JOIN g ON y.everyone = g.everyone AND y.title IS NOT DISTINCT FROM g.title AND g.tenure >= y.year GROUP BY 1, 2, 3)
+SELECT title, CAST(year AS INTEGER), at_risk, leavers,
+       (SELECT product(1 - b.leavers / b.at_risk) FROM r b WHERE b.everyone = r.everyone AND b.title IS NOT DISTINCT FROM r.title AND b.year <= r.year)
+FROM r
+"""

@@ -121,3 +121,17 @@ def test_text_helpers(spark):
     got = df.select(strict_bigint(F.col("t")).alias("n"), trim_space(F.col("t")).alias("s")).collect()
     assert [r["n"] for r in got] == [12, 7, None, None, None, None]
     assert got[5]["s"] == "a"
+
+
+def test_quantiles_spread_a_value_that_most_rows_share(spark):
+    """Equal values are one row of the sort, and the result is that of all rows."""
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from tallyspark.operators.quantiles import exact_quantiles, value_positions
+
+    rows = spark.range(20_000).select((F.col("id") % 3).alias("g"), F.when(F.col("id") % 10 < 9, 5).otherwise(F.col("id") % 97).alias("v"))
+    assert value_positions(rows, "v", ["g"]).count() <= 3 * 97
+    for r in exact_quantiles(rows, "v", [0.05, 0.5, 0.99], ["g"]).collect():
+        values = [x.v for x in rows.where(F.col("g") == r.g).collect()]
+        assert np.allclose(r[2:], np.quantile(values, [0.05, 0.5, 0.99])) and r.n == len(values)

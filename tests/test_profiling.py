@@ -13,6 +13,7 @@ CASES = [
     (P.duplicates, Q.DUPLICATES_SQL),
     (P.card_describe, Q.CARD_DESCRIBE_SQL),
     (P.density_by_label, Q.DENSITY_BY_LABEL_SQL),
+    (P.table_info, Q.TABLE_INFO_SQL),
 ]
 
 

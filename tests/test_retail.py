@@ -9,6 +9,7 @@ from tallyspark.plans import retail_sql as Q
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 CASES = [
+    (R.store_category_sales, Q.STORE_CATEGORY_SALES_SQL),
     (R.orders_by_city, Q.ORDERS_BY_CITY_SQL),
     (R.orders_by_channel, Q.ORDERS_BY_CHANNEL_SQL),
     (R.orders_by_payment_type, Q.ORDERS_BY_PAYMENT_TYPE_SQL),

@@ -43,6 +43,9 @@ CASES = [
     (W.manager_salary_by_dept, Q.MANAGER_SALARY_BY_DEPT_SQL),
     (W.peak_hire_months, Q.PEAK_HIRE_MONTHS_SQL),
     (W.employees_per_manager_by_dept, Q.EMPLOYEES_PER_MANAGER_BY_DEPT_SQL),
+    (W.employee_list, Q.EMPLOYEE_LIST_SQL),
+    (W.avg_monthly_hires, Q.AVG_MONTHLY_HIRES_SQL),
+    (W.retention_curve, Q.RETENTION_CURVE_SQL),
 ]
 
 
@@ -113,3 +116,30 @@ def test_approx_quartiles_near_exact(spark, small):
             lo = sum(1 for x in values if x < v)
             hi = sum(1 for x in values if x <= v)
             assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1
+
+
+def test_employee_list_filters(spark, small):
+    """Filters keep exactly the rows of the full list that meet them, without regard to case."""
+    every = spark_rows(W.employee_list(spark, small))
+    one = next(r for r in every if r[6] and r[8])
+    got = spark_rows(W.employee_list(spark, small, hire_year=one[4].year, first_name=f" {one[1].upper()} ", last_name_prefix=one[2][:2].lower(),
+                                     title=one[6].lower(), departments_in=[one[8].upper(), "none such"]))
+    low = lambda s: (s or "").strip().lower()
+    want = [r for r in every if r[4].year == one[4].year and low(r[1]) == low(one[1]) and low(r[2]).startswith(low(one[2])[:2])
+            and low(r[6]) == low(one[6]) and low(r[8]) == low(one[8])]
+    assert one in got and sorted(map(str, got)) == sorted(map(str, want))
+    assert spark_rows(W.employee_list(spark, small, last_name_prefix="%")) == []
+
+
+def test_text_survives_the_csv_file(spark, small, scratch, monkeypatch):
+    """Made-up names with padding, line breaks, quotes, backslashes and no letters at all come back as they were."""
+    from pyspark.sql import functions as F
+
+    odd = ["  padded ", "two\nlines", 'a "quoted" one', "back\\slash\\", "", None, "comma, here", 'ends with "']
+    real = W.final_data(spark, small)
+    rows = real.withColumn("last_name", F.array(*[F.lit(x) for x in odd])[F.abs(F.xxhash64("emp_no", "dept_no")) % len(odd)])
+    monkeypatch.setattr(W, "final_data", lambda *_: rows)
+    as_of = W.run_final_data(spark, small, f"{scratch}/final")
+    good, bad = W.reload_final_csv(spark, f"{scratch}/final")
+    assert as_of == str(rows.agg(F.max("last_date")).first()[0]) and bad.count() == 0
+    assert sorted(map(str, good.collect())) == sorted(map(str, rows.collect()))
