@@ -51,8 +51,10 @@ FINAL_SCHEMA = T.StructType([
     T.StructField("tenure", T.IntegerType())])
 
 
-#: How text survives the CSV file: quotes doubled, spaces and line breaks kept, "" apart from NULL.
+#: How text survives the CSV file: quotes doubled, spaces and line breaks kept.
+#: Empty fields are NULL and quoted empty ones are text; for that, readers need a mark for NULL that no text equals.
 CSV_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_READ = {**CSV_TEXT, "multiLine": True, "nullValue": "\0"}
 
 
 # ---------------------------------------------------------------------------------------------
@@ -138,7 +140,7 @@ class MissingColumns(ValueError):
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
     """Column names in the header of a CSV folder."""
-    return spark.read.options(**CSV_TEXT, multiLine=True).csv(path).columns
+    return spark.read.options(**CSV_READ).csv(path).columns
 
 
 def reload_final_csv(spark: SparkSession, path: str, required: Sequence[str] = tuple(FINAL_COLUMNS)) -> tuple[DataFrame, DataFrame]:
@@ -162,7 +164,7 @@ def reload_final_csv(spark: SparkSession, path: str, required: Sequence[str] = t
             dtype = T.StringType()
         fields.append(T.StructField(name, dtype))
     fields.append(T.StructField("_corrupt", T.StringType()))
-    parsed = (spark.read.schema(T.StructType(fields)).options(**CSV_TEXT, multiLine=True).option("mode", "PERMISSIVE")
+    parsed = (spark.read.schema(T.StructType(fields)).options(**CSV_READ).option("mode", "PERMISSIVE")
               .option("columnNameOfCorruptRecord", "_corrupt").csv(path))
     for name, dtype in known.items():
         if isinstance(dtype, T.DateType) and name in header:
