@@ -35,11 +35,6 @@ def exact_ratio_rounded(num: Column, den: Column, scale: int, precision: int = 1
     return F.round(q, scale).cast(f"decimal({precision},{scale})")
 
 
-def round_half_away(col: Column, scale: int = 0) -> Column:
-    """Round a decimal half away from zero (Spark's ``round`` on decimals is HALF_UP)."""
-    return F.round(col, scale)
-
-
 def bin_by_edges(value: Column, edges: Sequence[float], labels: Sequence[str] | None = None,
                  closed: str = "right", include_lowest: bool = True) -> Column:
     """Label of the bin that holds ``value``; NULL outside all bins.

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.session import bounded_broadcast, checkpoint_dir
+from tallyspark.session import checkpoint_dir
 
 _LOCAL_MASK = (1 << 33) - 1
 
@@ -43,8 +43,9 @@ def ordered_index(df: DataFrame, order: Sequence[Column], partition_by: Sequence
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = (stats.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
                   .withColumn(size_col, F.sum("_cnt").over(Window.partitionBy(*groups))))
-    s = bounded_broadcast(stats.select("_pid", *[F.col(g).alias(f"_g_{g}") for g in groups],
-                                       "_start", "_off", size_col))
+    s = stats.select("_pid", *[F.col(g).alias(f"_g_{g}") for g in groups], "_start", "_off", size_col)
+    if not groups:
+        s = F.broadcast(s)  # one row per partition
     cond = ranged["_pid"] == s["_pid"]
     for g in groups:
         cond = cond & ranged[g].eqNullSafe(s[f"_g_{g}"])

@@ -21,12 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tallyspark.functions.calendar import month_index, months_between_boundaries, week_of_year_sunday
+from tallyspark.functions.calendar import month_index, week_of_year_sunday
 from tallyspark.functions.numeric import MONEY, money_sum, pct
 from tallyspark.functions.text import norm_lower, norm_upper
 from tallyspark.operators.pick import first_overall, first_per_key
 from tallyspark.operators.rank import ntile, small_rank, top_k
-from tallyspark.session import bounded_broadcast
 from tallyspark.sources.tables import read
 
 LINE_KEYS = ["order_id", "product_id", "customer_id", "channel", "delivered_store_id", "bill_ts",
@@ -57,11 +56,11 @@ def group_lines(rows: DataFrame) -> DataFrame:
 
 
 def categories(spark: SparkSession, base: str) -> DataFrame:
-    """product_id -> category with the unknown marker spelled out; broadcast when small."""
+    """product_id -> category with the unknown marker spelled out."""
     pi = read(spark, base, "product_info", "product_id", "category")
     pi = pi.withColumn("category", F.when(F.col("category") == UNKNOWN_CATEGORY, F.lit(UNKNOWN_CATEGORY_LABEL))
                        .otherwise(F.col("category")))
-    return bounded_broadcast(pi)
+    return pi
 
 
 def stores(spark: SparkSession, base: str) -> DataFrame:
@@ -69,7 +68,7 @@ def stores(spark: SparkSession, base: str) -> DataFrame:
     si = read(spark, base, "store_info", "store_id", "seller_city", "seller_state", "region")
     picked = first_per_key(si, ["store_id"], [F.col("seller_city"), F.col("seller_state"), F.col("region")],
                            ["seller_city", "seller_state", "region"])
-    return bounded_broadcast(picked)
+    return picked
 
 
 def reviews_one_per_order(spark: SparkSession, base: str) -> DataFrame:

@@ -9,8 +9,8 @@ Two bases feed the reports:
   sometimes padded, and are read strictly as integers) and to the department names; an employee
   in two departments gives two rows.
 
-Title and department names come from ``hr_codes``, a small fixed table that is broadcast after a
-size check.  Whole years are floor(days / 365), floor toward minus infinity, so a leave date
+Title and department names come from ``hr_codes``, a small fixed table that Spark broadcasts by
+its measured size.  Whole years are floor(days / 365), floor toward minus infinity, so a leave date
 before the hire date gives a negative tenure rather than an error.
 """
 
@@ -28,7 +28,6 @@ from tallyspark.functions.text import norm_lower, norm_upper, strict_bigint
 from tallyspark.operators.pick import first_per_key
 from tallyspark.operators.quantiles import exact_quantiles
 from tallyspark.operators.rank import ntile, row_number
-from tallyspark.session import bounded_broadcast
 from tallyspark.sources.tables import read
 
 MANAGER_TITLE = "Manager"
@@ -62,17 +61,15 @@ CSV_READ = {**CSV_TEXT, "multiLine": True, "nullValue": "\0"}
 # ---------------------------------------------------------------------------------------------
 
 def titles(spark: SparkSession, base: str) -> DataFrame:
-    """Title code -> title name from the code table; broadcast when small."""
+    """Title code -> title name from the code table."""
     hc = read(spark, base, "hr_codes", "code", "label", "kind")
-    return bounded_broadcast(hc.where(F.col("kind") == "title").select(F.col("code").alias("emp_title_id"),
-                                                                       F.col("label").alias("title")))
+    return hc.where(F.col("kind") == "title").select(F.col("code").alias("emp_title_id"), F.col("label").alias("title"))
 
 
 def departments(spark: SparkSession, base: str) -> DataFrame:
-    """Department code -> department name from the code table; broadcast when small."""
+    """Department code -> department name from the code table."""
     hc = read(spark, base, "hr_codes", "code", "label", "kind")
-    return bounded_broadcast(hc.where(F.col("kind") == "department").select(F.col("code").alias("dept_no"),
-                                                                            F.col("label").alias("dept_name")))
+    return hc.where(F.col("kind") == "department").select(F.col("code").alias("dept_no"), F.col("label").alias("dept_name"))
 
 
 def dept_members(spark: SparkSession, base: str) -> DataFrame:
@@ -318,7 +315,7 @@ def salary_box_by_title(spark: SparkSession, base: str) -> DataFrame:
     """Quartiles (linear interpolation) and whisker ends of salary per title, plus outlier count."""
     s = staff_titled(spark, base).select("title", "salary")
     box = _box(s, "title")
-    j = s.join(bounded_broadcast(box.select("title", "_lo", "_hi")), "title")
+    j = s.join(box.select("title", "_lo", "_hi"), "title")
     out = j.groupBy("title").agg(
         F.min(F.when(F.col("salary") >= F.col("_lo"), F.col("salary"))).alias("lower"),
         F.max(F.when(F.col("salary") <= F.col("_hi"), F.col("salary"))).alias("upper"),
@@ -331,7 +328,7 @@ def salary_box_by_dept(spark: SparkSession, base: str) -> DataFrame:
     """Employee-department rows whose salary lies strictly outside the department's box fences."""
     rows = staff_by_dept(spark, base).select("dept_name", "emp_no", "salary")
     box = _box(rows, "dept_name")
-    j = rows.join(bounded_broadcast(box.select("dept_name", "_lo", "_hi")), "dept_name")
+    j = rows.join(box.select("dept_name", "_lo", "_hi"), "dept_name")
     return j.where((F.col("salary") < F.col("_lo")) | (F.col("salary") > F.col("_hi"))).select(
         "dept_name", "emp_no", "salary", F.col("_lo").alias("low_fence"), F.col("_hi").alias("high_fence"))
 

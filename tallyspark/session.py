@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared checkpoint/staging folder and bounded broadcasts."""
+"""Session-level helpers: the shared checkpoint and staging folder, and shipping this package to executors."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -38,21 +37,6 @@ def staging_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/staged/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unchanged, so the planner falls back to a shuffled
-    join (and AQE may still convert it at run time when the shuffle turns out small).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so plain-Python helpers can open local paths."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """True if ``path`` exists on the file system that Spark uses for it."""
     jvm = spark.sparkContext._jvm
@@ -61,12 +45,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def ensure_parent(path: str) -> None:
-    """Create the parent of a local path (no-op for remote schemes)."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -8,7 +8,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.compare import duck_rows, spark_rows, assert_same_rows
 
 
 def _data_root() -> str:
