@@ -25,8 +25,9 @@ from tallyspark.sources.tables import read
 
 #: A document with this score or more is taken for toxic.
 TOXIC = 0.5
-#: A listed word's log-likelihood ratio, and the share of the best one's that the core list takes.
-LEAST_EVIDENCE, CORE_SHARE = 20.0, 0.25
+#: The share of a listed word's documents that are toxic, its log-likelihood ratio in half of the
+#: training documents, and the share of the best word's ratio that the core list takes.
+LEAST_TOXIC, LEAST_EVIDENCE, CORE_SHARE = 0.5, 20.0, 0.25
 #: Words on a list at most, by evidence.
 LISTED_WORDS = 5000
 
@@ -136,7 +137,7 @@ def _evidence(toxic: Column, docs: Column, share: float) -> Column:
     """Log-likelihood ratio of a word's toxic documents against the share expected of any word."""
     part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
     ratio = 2 * (part(toxic, docs * share) + part(docs - toxic, docs * (1 - share)))
-    return F.when(toxic > docs * share, ratio).otherwise(0.0)
+    return F.when(toxic > docs * max(share, LEAST_TOXIC), ratio).otherwise(0.0)
 
 
 def _word_lists(sample: DataFrame, share: float) -> dict[bool | None, WordLists]:
@@ -146,9 +147,10 @@ def _word_lists(sample: DataFrame, share: float) -> dict[bool | None, WordLists]
              .agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("docs")))
     both = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs"))
     lists = {}
-    for half, counts in ((True, words.where("half")), (False, words.where("NOT half")), (None, both)):
+    # Evidence grows with the documents, so twice as many must show twice as much for the same list.
+    for half, counts, least in ((True, words.where("half"), 1), (False, words.where("NOT half"), 1), (None, both, 2)):
         top = (counts.select("word", _evidence(F.col("toxic"), F.col("docs"), share).alias("evidence"))
-               .where(F.col("evidence") >= LEAST_EVIDENCE).orderBy(F.desc("evidence"), "word").limit(LISTED_WORDS).toArrow())
+               .where(F.col("evidence") >= least * LEAST_EVIDENCE).orderBy(F.desc("evidence"), "word").limit(LISTED_WORDS).toArrow())
         word, evidence = top.column("word").to_numpy().view(np.uint64), top.column("evidence").to_numpy()
         lists[half] = np.sort(word[evidence >= CORE_SHARE * evidence.max(initial=0)]), np.sort(word)
     return lists
