@@ -8,7 +8,7 @@ rounding of an intermediate quotient can move a value across a unit boundary.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import trim_space
@@ -79,6 +79,24 @@ def product_prices(spark: SparkSession, base: str) -> DataFrame:
         .select("name", "price_per_kg", "mrp_per_kg", "page_id")
 
 
+def price_history(spark: SparkSession, base: str) -> DataFrame:
+    """The periods in which each product kept one price per kilogram, across page fetches.
+
+    Of several offers at one fetch the first by page and position counts, so what is left per
+    product is one row per fetch time.  A price that returns later begins a new period.
+    """
+    fetched = read(spark, base, "product_pages", "page_id", "fetched_at")
+    offers = priced_cards(spark, base).where(F.col("name") != "").join(fetched, "page_id")
+    offers = first_per_key(offers, ["name", "fetched_at"], [F.col("page_id"), F.col("pos")], ["price_per_kg"])
+    in_time = Window.partitionBy("name").orderBy("fetched_at")
+    begins = F.coalesce(F.lag("price_per_kg").over(in_time) != F.col("price_per_kg"), F.lit(True))
+    periods = (offers.withColumn("_begins", begins).withColumn("_period", F.count_if("_begins").over(in_time))
+               .groupBy("name", "_period", "price_per_kg").agg(F.min("fetched_at").alias("valid_from"), F.count(F.lit(1)).alias("offers")))
+    in_turn = Window.partitionBy("name").orderBy("valid_from")
+    return periods.select("name", "valid_from", F.lead("valid_from").over(in_turn).alias("valid_to"), "price_per_kg",
+                          (F.col("price_per_kg") - F.lag("price_per_kg").over(in_turn)).alias("change"), "offers")
+
+
 def page_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per page: title, first h1, nav link texts, cards, usable cards and a status."""
     p = pages(spark, base)

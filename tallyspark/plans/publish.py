@@ -50,6 +50,13 @@ def product_prices(spark: SparkSession, base: str, out: str | None = None) -> Da
     return spark.read.parquet(f"{out}/products")
 
 
+def price_history(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The price history of scraped products."""
+    out = out or staging_path(spark, "price-history")
+    pages.price_history(spark, base).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def attrition_scores(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Predictions beside the employee numbers."""
     out = out or staging_path(spark, "attrition-scores")

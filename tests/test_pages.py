@@ -82,3 +82,19 @@ def test_cards_match_brute_force_on_landed_pages(spark, small):
             want[(r["page_id"], pos)] = (htmllib.unescape(name.group(1)) if name else None,
                                          htmllib.unescape(price.group(1)) if price else None)
     assert got == want
+
+
+def test_price_history(spark, tmp_path):
+    """A price that returns begins a new period; the first card of a fetch counts."""
+    day = lambda d: dt.datetime(2024, 1, d)
+    prices = [(1, 1, 10), (2, 2, 10), (3, 3, 12), (4, 3, 99), (5, 4, 10)]
+    _write_pages(spark, str(tmp_path), [(page, "/u", day(d), _page("t", [_card(" Figs ", "1 kg", f"₹{price}"), _card("", "1 kg", "₹5"), _card("Figs", "1 kg", "₹1")]))
+                                        for page, d, price in prices])
+    rows = sorted(tuple(r) for r in P.price_history(spark, str(tmp_path)).collect())
+    assert rows == [("Figs", day(1), day(3), 10, None, 2), ("Figs", day(3), day(4), 12, 2, 1), ("Figs", day(4), None, 10, -2, 1)]
+
+
+def test_cards_inside_unclosed_cards_are_counted(spark, tmp_path):
+    page = _page("t", ['<div class="sku-card"><h3 class="sku-name">Open</h3>', _card("Next", "1 kg", "₹5")])
+    _write_pages(spark, str(tmp_path), [(1, "/u", dt.datetime(2024, 1, 1), page)])
+    assert [(r.pos, r.name) for r in P.product_cards(spark, str(tmp_path)).orderBy("pos").collect()] == [(0, "Open"), (1, "Next")]
