@@ -61,6 +61,24 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
+def most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words and counts, falling, of all words from some count on, so that there are at most ``most``.
+
+    The least count is read off a table of counts by size class, so no task sorts all words.
+    """
+    size = F.floor(F.log2("n") * 16)
+    least, words = None, 0
+    for row in counts.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("size")).collect():
+        words += row.words
+        if words > most:
+            break
+        least = row["size"]
+    top = counts.where(F.lit(False) if least is None else size >= least).toArrow()
+    word, n = top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()
+    order = np.lexsort((word, -n))
+    return word[order], n[order]
+
+
 class Vocabulary:
     """Counts of the frequent words, and the model's id of each."""
 
@@ -150,8 +168,7 @@ def document_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     training = texts.where(~held_out(F.col("doc_id"))).select("text")
     counts = training.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint(eager=True)
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(PLACED_WORDS).toArrow()
-    vocabulary = Vocabulary(top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy(), tokens, distinct)
+    vocabulary = Vocabulary(*most_frequent(counts, PLACED_WORDS), tokens, distinct)
     shared = spark.sparkContext.broadcast((vocabulary, train(training, vocabulary)))
     scored = (texts.mapInArrow(lambda batches: _score(batches, shared),
                                f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double, open array<long>")
