@@ -32,16 +32,19 @@ def _sentences(lines: Column, level: Column) -> Column:
 
 
 def _threads(parents: DataFrame) -> DataFrame:
-    """Follow replies to the first message: (conv_id, turn, thread, depth), in a logarithmic number of rounds."""
-    current = parents.select("conv_id", "turn", F.coalesce("reply_to", "turn").alias("thread"),
-                             F.col("reply_to").isNotNull().cast("long").alias("depth")).checkpoint(eager=True)
-    while True:
-        above = current.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("next"), F.col("depth").alias("further")).where("further > 0")
-        if current.join(above, ["conv_id", "thread"], "left_semi").isEmpty():
-            return current
-        current = (current.join(above, ["conv_id", "thread"], "left")
-                   .select("conv_id", "turn", F.coalesce("next", "thread").alias("thread"), (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"))
-                   .checkpoint(eager=True))
+    """Follow replies to the first message: (conv_id, turn, thread, depth).
+
+    Each round doubles the way that a message has looked up; one that has reached a message
+    without a parent takes no part in later rounds.
+    """
+    links = parents.select("conv_id", "turn", F.coalesce("reply_to", "turn").alias("thread"), F.col("reply_to").isNotNull().cast("long").alias("depth"))
+    done, under_way = links.where("depth = 0"), links.where("depth > 0")
+    while not under_way.isEmpty():
+        above = done.where("depth > 0").unionByName(under_way).select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("next"), F.col("depth").alias("further"))
+        looked = under_way.join(above, ["conv_id", "thread"], "left").checkpoint(eager=True)
+        done = done.unionByName(looked.where("next IS NULL").drop("next", "further"))
+        under_way = looked.where("next IS NOT NULL").select("conv_id", "turn", F.col("next").alias("thread"), (F.col("depth") + F.col("further")).alias("depth"))
+    return done
 
 
 def reply_order(messages: DataFrame) -> DataFrame:
