@@ -6,9 +6,10 @@ the pairs sorted and named in turn, and so on until one name stands for the whol
 come from comparing contents, never from a hash, so two texts share an identity only if they
 are equal.
 
-The sort is a range partitioning on (block, row), so a block that a third of the corpus shares
-spreads over many tasks; a run of equal blocks that crosses a partition border is joined up by
-comparing the partitions' first and last blocks.
+Blocks are dealt to tasks by ranges of (two checksums, row) and sorted there by checksums and
+content, so a block that a third of the corpus shares spreads over many tasks, and the sample that
+sets the ranges holds numbers, not text.  A run of equal blocks that crosses a border between
+tasks is joined up by comparing their first and last blocks.
 """
 
 from __future__ import annotations
@@ -57,14 +58,17 @@ def _number_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iter
             ["task", "number", "at", "first", "last"])
 
 
-def named(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def named(rows: DataFrame, keys: Sequence[str], ranges: Sequence[str] = ()) -> DataFrame:
     """Give rows with equal ``keys`` the same integer; returns the fields of column ``at`` and ``name``.
 
+    ``ranges`` are columns that follow from the keys and come before them in the order; if given,
+    rows are dealt to tasks by them alone.
+
     ``at`` is a struct whose fields ``row`` and ``pos`` tell the rows apart.  The result is
     checkpointed, so later steps see the same names after the loss of an executor.
     """
     at = rows.schema["at"].dataType.simpleString()
-    numbered = (rows.repartitionByRange(*keys, "at.row", "at.pos").sortWithinPartitions(*keys)
+    numbered = (rows.repartitionByRange(*(ranges or keys), "at.row", "at.pos").sortWithinPartitions(*ranges, *keys)
                 .mapInArrow(partial(_number_runs, keys=tuple(keys)),
                             f"task long, number long, at {at}, first array<string>, last array<string>")
                 .checkpoint(eager=True))
@@ -96,7 +100,7 @@ def identities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               .withColumn("first", F.col("pos") == 0)
               .select("block", F.struct("row", F.col("pos").cast("long").alias("pos"), "blocks",
                                         *[F.when(F.col("first"), F.col(c)).alias(c) for c in ("doc_id", "text_key", "text_sha256")]).alias("at")))
-    level = named(blocks, ["block"])
+    level = named(blocks.withColumns({"first_sum": F.xxhash64("block"), "second_sum": F.crc32("block")}), ["block"], ["first_sum", "second_sum"])
     texts = level.where("pos = 0").drop("pos")
     longest = texts.agg(F.max("blocks")).first()[0] or 1
     whole, width = [], 1
