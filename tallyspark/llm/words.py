@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; a longer text is handled alone.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17
 
 #: A-Z become a-z; every other byte, UTF-8 continuation bytes included, stays.
 LOWER = np.arange(256, dtype=np.uint8)
