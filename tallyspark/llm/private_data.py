@@ -2,8 +2,8 @@
 
 Emails, addresses of machines, card numbers and phone numbers are protected entities.  A term that
 keeps company with one entity gives it away even where the entity itself is blacked out, so the
-corpus is asked how strongly each nearby term reveals it: the point-wise mutual information of
-term and entity, as a share of all the information there is about the entity.  Terms beyond one
+corpus is asked how strongly each term of the same documents reveals it: the point-wise mutual
+information of term and entity, as a share of all the information there is about the entity.  Terms beyond one
 threshold are replaced by a general word, beyond a second one removed, in every document.
 """
 
@@ -23,10 +23,8 @@ from tallyspark.session import checkpoint_dir, ship_package
 from tallyspark.sources.tables import read
 
 KINDS = ("email", "ip", "card", "phone")
-#: Words on either side of an entity that count as its company.
-COMPANY_WORDS = 6
-#: Different surroundings that must show a term with an entity before it counts as evidence.
-LEAST_SURROUNDINGS = 2
+#: Different texts that must show a term with an entity before it counts as evidence; copies are one text.
+LEAST_TEXTS = 2
 #: Shares of an entity's information beyond which a term is generalised, or removed.
 GENERALISE, REMOVE = 0.85, 0.95
 #: Terms are looked for through a bit map of this many bits, and then compared.
@@ -77,26 +75,21 @@ def _places(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return characters[words.starts], characters[words.ends], words.hashes()
 
 
-def _company(text: str, entities: list[tuple[str, int, int]]) -> list[dict]:
-    """The words around each entity, with hashes of the entity and of the surroundings."""
+def _company(text: str, entities: list[tuple[str, int, int]]) -> tuple[int, list[int], list[int]]:
+    """A hash of all words in their order, and the different entities and other words of a text, hashed."""
     _, offsets, data = next(text_blocks(pa.array([text])))
     starts, ends, hashes = _places(Words(offsets, data, LETTER_OR_DIGIT))
-    free = np.ones(len(starts), dtype=bool)
-    for _, a, b in entities:
-        free[np.searchsorted(ends, a, side="right"):np.searchsorted(starts, b)] = False
-    starts, hashes, out = starts[free], hashes[free], []
+    free, names = np.ones(len(starts), dtype=bool), set()
     for kind, a, b in entities:
-        at = int(np.searchsorted(starts, a))
-        near = hashes[max(at - COMPANY_WORDS, 0):at + COMPANY_WORDS]
+        free[np.searchsorted(ends, a, side="right"):np.searchsorted(starts, b)] = False
         value = text[a:b].lower() if kind in ("email", "ip") else _NOT_DIGIT.sub("", text[a:b])
-        name = hashlib.blake2b(f"{kind}:{value}".encode(), digest_size=8).digest()
-        around = mix(near * np.arange(1, 2 * len(near), 2, dtype=np.uint64)).sum(dtype=np.uint64) if len(near) else np.uint64(0)
-        out.append({"entity": int.from_bytes(name, "little", signed=True), "around": int(around.view(np.int64)), "terms": np.unique(near).view(np.int64).tolist()})
-    return out
+        names.add(int.from_bytes(hashlib.blake2b(f"{kind}:{value}".encode(), digest_size=8).digest(), "little", signed=True))
+    told = mix(hashes * np.arange(1, 2 * len(hashes), 2, dtype=np.uint64)).sum(dtype=np.uint64)
+    return int(told.view(np.int64)), sorted(names), np.unique(hashes[free]).view(np.int64).tolist()
 
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-_COMPANY = pa.list_(pa.struct([("entity", pa.int64()), ("around", pa.int64()), ("terms", pa.list_(pa.int64()))]))
+_HASHES = pa.list_(pa.int64())
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,9 +99,26 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = text.as_py() or ""
             found = find_entities(text)
             spans.append([dict(zip(("kind", "start", "end"), x)) for x in found])
-            company.append(_company(text, found) if found else [])
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(spans, _SPANS), pa.array(company, _COMPANY)],
-                                         ["doc_id", "text_key", "spans", "company"])
+            company.append(_company(text, found) if found else (None, None, None))
+        told, names, terms = zip(*company) if company else ((), (), ())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("text_key"), pa.array(spans, _SPANS), pa.array(told, pa.int64()), pa.array(names, _HASHES), pa.array(terms, _HASHES)],
+            ["doc_id", "text_key", "spans", "told", "names", "terms"])
+
+
+def _pair(batches: Iterator[pa.RecordBatch], bits) -> Iterator[pa.RecordBatch]:
+    """Documents and texts per entity in the bit map and term, summed over each batch."""
+    for batch in batches:
+        by_entity: dict[int, list[tuple[np.ndarray, int]]] = {}
+        for names, terms, copies in zip(*(batch.column(c) for c in ("names", "terms", "copies"))):
+            names, terms = names.values.to_numpy(), terms.values.to_numpy()
+            for name in names[_occurring(names.view(np.uint64), bits.value)].tolist():
+                by_entity.setdefault(name, []).append((terms, copies.as_py()))
+        for name, met in by_entity.items():
+            terms, at = np.unique(np.concatenate([t for t, _ in met]), return_inverse=True)
+            together = np.bincount(at, np.repeat([n for _, n in met], [len(t) for t, _ in met]), len(terms)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(terms), name)), pa.array(terms), pa.array(together), pa.array(np.bincount(at, minlength=len(terms)))],
+                                             ["entity", "term", "together", "texts"])
 
 
 def _bit_map(terms: DataFrame) -> np.ndarray:
@@ -166,20 +176,30 @@ def starts_of_rows(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
 
 
 def revealing_terms(company: DataFrame, texts: DataFrame, documents: int) -> DataFrame:
-    """Terms (hashed) that reveal an entity, with the largest share of its information that they give."""
+    """Terms (hashed) that reveal an entity, with the largest share of its information that they give.
+
+    ``company`` has a row (row, told, names, terms) for each document with entities.  Only an entity
+    that different texts have can have evidence, so only the terms of such entities are paired.  A
+    term is in at least as many documents as in those with entities; one that is too common by this
+    alone can't reveal anything and isn't counted in all texts.
+    """
     spark = texts.sparkSession
-    met = company.select("entity", "around", F.explode("terms").alias("term"))
-    pairs = (met.groupBy("entity", "term", "around").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("surroundings"))
-             .where(F.col("surroundings") >= LEAST_SURROUNDINGS).checkpoint(eager=True))
+    seen = (company.select("told", F.explode("names").alias("entity")).groupBy("entity", "told").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("entity").agg(F.sum("n").alias("seen"), F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= LEAST_TEXTS).drop("texts").checkpoint(eager=True))
+    repeated = spark.sparkContext.broadcast(_bit_map(seen.select(F.col("entity").alias("term"))))
+    once = company.groupBy("told").agg(F.min("row").alias("row"), F.count(F.lit(1)).alias("copies")).select("row", "copies")
+    pairs = (company.join(once, "row").select("names", "terms", "copies")
+             .mapInArrow(lambda batches: _pair(batches, repeated), "entity long, term long, together long, texts long")
+             .groupBy("entity", "term").agg(F.sum("together").alias("together"), F.sum("texts").alias("texts"))
+             .where(F.col("texts") >= LEAST_TEXTS))
+    alone = F.log(F.least(F.col("seen") / documents, F.lit(0.5)))  # minus the entity's information
+    share = lambda having: 1 - F.log(F.least(F.col("together") / F.col(having), F.lit(1.0))) / alone
+    least = company.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("least"))
+    pairs = pairs.join(seen, "entity").join(least, "term").where(share("least") >= GENERALISE).checkpoint(eager=True)
     bits = spark.sparkContext.broadcast(_bit_map(pairs.select("term").distinct()))
     common = (texts.select("text").mapInArrow(lambda batches: _count(batches, bits), "term long, documents long")
               .groupBy("term").agg(F.sum("documents").alias("documents")))
-    seen = company.groupBy("entity").agg(F.count(F.lit(1)).alias("seen"))
-    alone = F.log(F.least(F.col("seen") / documents, F.lit(0.5)))  # minus the entity's information
-    given = F.log(F.least(F.col("together") / F.col("documents"), F.lit(1.0)))
-    return (pairs.join(common, "term").join(seen, "entity").groupBy("term").agg(F.max(1 - given / alone).alias("share"))
-            .where(F.col("share") >= GENERALISE))
+    return pairs.join(common, "term").groupBy("term").agg(F.max(share("documents")).alias("share")).where(F.col("share") >= GENERALISE)
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -196,9 +216,9 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).cast("string").alias("text"))
     spans = "array<struct<kind: string, start: long, end: long>>"
-    found = texts.mapInArrow(_find, f"doc_id {id_type}, text_key long, spans {spans}, company array<struct<entity: long, around: long, terms: array<long>>>")
-    found = found.checkpoint(eager=True)
-    company = found.select(F.explode("company").alias("company")).select("company.*")
+    found = texts.mapInArrow(_find, f"doc_id {id_type}, text_key long, spans {spans}, told long, names array<long>, terms array<long>")
+    found = found.withColumn("row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    company = found.where("told IS NOT NULL").select("row", "told", "names", "terms")
     terms = revealing_terms(company, texts, found.count()).checkpoint(eager=True)
     bits = spark.sparkContext.broadcast(_bit_map(terms.select("term")))
     placed = texts.mapInArrow(lambda batches: _locate(batches, bits), f"doc_id {id_type}, text_key long, term long, start long, end long")

@@ -131,3 +131,15 @@ def test_revealing_terms_and_sanitised_text(spark, empty):
     texts = {r.doc_id: r.text for r in private_data.sanitised(docs).collect()}
     assert "Zanzibert" not in " ".join(texts.values()) and "[email]" in texts[1001] and texts[2001] == "" and texts[5] == filler[5][1]
     assert private_data.personal_data(empty).count() == 0
+
+
+def test_terms_of_a_repeated_signature_are_found(spark):
+    """Made-up letters: one unchanged signature, its name far before the address, under different texts; copies alone show nothing."""
+    sign = "Quillonia Marsh, head of the sales office, Example Trading, 12 Long Street, third floor, q@mail.example.com"
+    filler = [(k, f"the head of the sales office on the third floor of 12 long street at example trading saw day {k}") for k in range(300)]
+    letters = [(1000 + k, f"Letter about {w}. {sign}") for k, w in enumerate(("rain", "snow", "wind"))]
+    copies = [(2000 + k, "Obertus asks for c@mail.example.com") for k in range(3)]
+    docs = spark.createDataFrame(filler + letters + copies, "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in private_data.sanitised(docs).collect()}
+    assert not any("Quillonia" in texts[k] or "sales office" not in texts[k] for k in (1000, 1001, 1002))
+    assert texts[5] == filler[5][1] and texts[2000] == "Obertus asks for [email]"
