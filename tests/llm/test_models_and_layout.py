@@ -162,3 +162,11 @@ def test_reply_order(spark):
     one = sorted((r for r in rows if r.conv_id == 1), key=lambda r: r.position)
     assert [(r.turn, r.reply_to, r.thread, r.depth) for r in one] == [(0, None, 0, 0), (2, 0, 0, 1), (3, 2, 0, 2), (1, None, 1, 0), (4, 1, 1, 1), (5, None, 5, 0)]
     assert one[2].text == "Good. See you." and all(r.reply_to is None for r in rows if r.conv_id != 1)
+
+
+def test_replies_to_repeated_messages(spark):
+    """Made-up mail in which two turns say the same: the latest is answered, unless what it quotes tells otherwise."""
+    mail = [(0, "Here is the plan."), (1, "> Here is the plan.\nThanks."), (2, "And the budget."), (3, "> And the budget.\nThanks."),
+            (4, "> Thanks.\nWelcome."), (5, ">> Here is the plan.\n> Thanks.\nAny time."), (6, "One. Two."), (7, "Two."), (8, "One."), (9, "> One. Two.\nThree.")]
+    rows = quotations.reply_order(spark.createDataFrame(mail, "turn long, text string").selectExpr("1 conv_id", "*", "'user' role")).collect()
+    assert {r.turn: r.reply_to for r in rows} == {0: None, 1: 0, 2: None, 3: 2, 4: 3, 5: 1, 6: None, 7: None, 8: None, 9: 6}
