@@ -20,14 +20,22 @@ from tallyspark.sources.tables import read
 
 #: Elements that have no content.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Elements that are never shown.
-UNSEEN = frozenset("head script style template noscript title svg canvas audio video iframe object datalist select textarea".split())
+#: Elements that are never shown, and those that are not shown inside a drawing.
+UNSEEN = frozenset("head script style template noscript title canvas audio video iframe object datalist".split())
+UNDRAWN = frozenset("desc metadata defs symbol clippath mask pattern marker".split())
+#: Elements that may stand in a head; any other one, or text, begins the body.
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: Elements with a blank line around them, and those that only begin a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 BLOCKS = SPACED | frozenset("div section article aside header footer nav main address form fieldset li dt dd figcaption details summary body html center legend caption".split())
+#: Elements that begin a new line without being blocks: choices, fields and the labels of a drawing.
+LINES = BLOCKS | frozenset("select option optgroup textarea text".split())
+#: Elements whose line breaks and spaces count.
+AS_IS = frozenset(("pre", "textarea"))
 #: What a start tag ends if it is still open, and the elements that keep it from looking further up.
 ENDED_BY = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr", "td", "th"}, {"table"}),
             "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "body": ({"head"}, set()),
+            "option": ({"option"}, {"select", "datalist"}), "optgroup": ({"option", "optgroup"}, {"select"}),
             **{part: ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}) for part in ("thead", "tbody", "tfoot")},
             **{block: ({"p"}, {"td", "th", "table", "li", "div"}) for block in BLOCKS - {"li", "dt", "dd", "body", "html", "caption"}}}
 #: A table with a wider column than this is written cell by cell.
@@ -45,7 +53,7 @@ class Element:
 
     def hidden(self) -> bool:
         a = self.attributes
-        return self.tag in UNSEEN or bool(a) and ("hidden" in a or a.get("aria-hidden") == "true" or bool(_HIDDEN.search(a.get("style") or "")))
+        return self.tag in UNSEEN or bool(a) and ("hidden" in a or bool(_HIDDEN.search(a.get("style") or "")))
 
 
 class TreeBuilder(HTMLParser):
@@ -59,6 +67,8 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:  # its end tag was left out
+            self.open.pop()
         ended, limits = ENDED_BY.get(tag, ((), ()))
         at = len(self.open) - 1
         last = None
@@ -85,6 +95,8 @@ class TreeBuilder(HTMLParser):
                 return  # an end tag inside a cell can't close what is around the table
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and _SPACES.sub("", data):
+            self.open.pop()
         self.open[-1].children.append(data)
 
 
@@ -147,7 +159,7 @@ def visible_text(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
-    flows, tables, lists = [Flow()], [], []
+    flows, tables, lists, drawings = [Flow()], [], [], 0
     steps: list[tuple[object, bool, bool]] = [(builder.root, False, False)]  # node, whether it ends here, whether white space counts
     while steps:
         node, ends, as_is = steps.pop()
@@ -157,12 +169,13 @@ def visible_text(html: str) -> str:
             continue
         tag = node.tag
         if not ends:
-            if node.hidden():
+            if node.hidden() or drawings and tag in UNDRAWN:
                 continue
+            drawings += tag == "svg"
             if tag == "br":
                 flow.end_line()
                 continue
-            if tag in BLOCKS:
+            if tag in LINES:
                 flow.end_line(blank=tag in SPACED and not (lists and tag in ("ul", "ol")))
             if tag in ("ul", "ol"):
                 lists.append([tag, int(s) if (s := node.attributes.get("start") or "1").isdecimal() and len(s) < 10 else 1, flow.indent])
@@ -179,7 +192,7 @@ def visible_text(html: str) -> str:
             elif tag in ("td", "th") and tables:
                 flows.append(Flow())
             steps.append((node, True, as_is))
-            as_is |= tag == "pre"
+            as_is |= tag in AS_IS
             steps += [(child, False, as_is) for child in reversed(node.children)]
         elif tag in ("td", "th") and tables:
             flow.end_line()
@@ -189,8 +202,9 @@ def visible_text(html: str) -> str:
             span = node.attributes.get("colspan") or "1"
             tables[-1][-1] += [flow.lines] + [[] for _ in range(min(int(span), 1000) - 1 if span.isdecimal() and len(span) < 9 else 0)]
         else:
-            if tag in BLOCKS:
-                flow.end_line(blank=tag in SPACED and not (len(lists) > 1 and tag in ("ul", "ol")), tidy=tag != "pre")
+            drawings -= tag == "svg"
+            if tag in LINES:
+                flow.end_line(blank=tag in SPACED and not (len(lists) > 1 and tag in ("ul", "ol")), tidy=tag not in AS_IS)
             if tag == "table":
                 if lines := [line for line in _laid_out(tables.pop()) if line]:
                     flow.blank = True

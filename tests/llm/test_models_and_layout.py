@@ -152,6 +152,17 @@ def test_page_text(spark):
     assert sorted((str(r.page_id), r.text) for r in page_text.page_texts(pages).collect()) == [("1", "x"), ("1", "x"), ("2", ""), ("None", "")]
 
 
+@pytest.mark.parametrize(("html", "want"), [
+    ("<head><title>T</title><meta name=a><h1>Hello</h1><p>one", ["Hello", "", "one"]),
+    ("<head>\n<style>p {}</style>\nplain <b>text</b>", ["plain text"]),
+    ("<head><title>T</title></head>after", ["after"]),
+    ("Size <select><option>small<option selected>large</select> note <textarea>my\n  words</textarea>", ["Size", "small", "large", "note", "my", "  words"]),
+    ("<svg><title>no</title><defs><text>no</text></defs><text>North</text><text>South</text></svg><i aria-hidden=true>seen</i>", ["North", "South", "seen"]),
+])
+def test_page_text_keeps_all_that_is_painted(html, want):
+    assert page_text.visible_text(html).split("\n") == want
+
+
 def test_reply_order(spark):
     """Made-up mail: two threads, a nested quotation with other line breaks, and messages that quote nothing."""
     mail = [(1, 0, "Shall we meet? Monday is fine."), (1, 1, "Other matter entirely."), (1, 2, "> shall we\n> MEET?\nYes, gladly."),
