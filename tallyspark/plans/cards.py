@@ -17,6 +17,7 @@ from tallyspark.functions.calendar import parse_day_mon_yy
 from tallyspark.functions.numeric import money_sum
 from tallyspark.operators.pick import first_per_key
 from tallyspark.operators.rank import row_number, top_k
+from tallyspark.sources.published import publish
 from tallyspark.sources.tables import read
 
 # Product name misspelling in the holder file and its correction.
@@ -78,11 +79,9 @@ def month_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return ledger.where(parse_day_mon_yy(F.col("month")).isNull())
 
 
-def run_clean_join(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
-    """Write the cleaned table and the quarantined ledger rows under ``out_dir`` (overwrite)."""
-    clean_join(spark, base).write.mode("overwrite").parquet(f"{out_dir}/joined")
-    month_quarantine(spark, base).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/joined")
+def run_clean_join(spark: SparkSession, base: str, out_dir: str) -> None:
+    """Publish the cleaned table (``joined``) and the quarantined ledger rows (``quarantine``) in ``out_dir``."""
+    publish(spark, out_dir, {"joined": clean_join(spark, base), "quarantine": month_quarantine(spark, base)})
 
 
 def _trunc_mean(col: str) -> Column:

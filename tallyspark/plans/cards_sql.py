@@ -106,3 +106,17 @@ WHERE rank <= 3
 """
 
 DISTINCT_CUSTOMERS_SQL = f"SELECT count(DISTINCT customer) AS customers FROM {_ROWS}"
+
+ACCOUNT_MONTHS_SQL = f"""
+WITH e AS (SELECT h.customer_no, h.credit_limit, l.kind, date_trunc('month', {_day('l.month')})::DATE AS month,
+                  CASE WHEN amount <= credit_limit THEN amount WHEN kind = 'spend' THEN credit_limit / 2 ELSE credit_limit END::DECIMAL(38,3) AS amount
+           FROM card_ledger l JOIN card_holders h ON l.customer = h.customer WHERE kind IN ('spend', 'repayment') AND {_day('l.month')} IS NOT NULL),
+     span AS (SELECT customer_no, credit_limit, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM e GROUP BY 1, 2),
+     m AS (SELECT span.customer_no, span.credit_limit, span.month, coalesce(sum(amount) FILTER (kind = 'spend'), 0) AS spent,
+                  coalesce(sum(amount) FILTER (kind = 'repayment'), 0) AS repaid
+           FROM span LEFT JOIN e ON e.customer_no = span.customer_no AND e.month = span.month GROUP BY 1, 2, 3),
+     b AS (SELECT *, sum(spent - repaid) OVER w AS balance, count(*) FILTER (repaid <> 0) OVER w AS run FROM m WINDOW w AS (PARTITION BY customer_no ORDER BY month))
+SELECT customer_no, month, spent, repaid, balance, balance > credit_limit AS over_limit,
+       CAST(count(*) FILTER (repaid = 0) OVER (PARTITION BY customer_no, run ORDER BY month) AS INTEGER) AS months_unpaid
+FROM b
+"""

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tallyspark.functions.text import trim_space
 from tallyspark.operators.pick import first_per_key
 from tallyspark.operators.rank import top_k
+from tallyspark.session import staging_path
 from tallyspark.sources.html import extract_cards, extract_landmarks
+from tallyspark.sources.published import publish
 from tallyspark.sources.tables import read
 
 # Currency sign printed before prices on the landed pages.
@@ -36,49 +38,51 @@ def product_cards(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _number(text: Column) -> Column:
+    """An amount of up to 18 whole digits; NULL for anything else."""
     t = trim_space(F.regexp_replace(text, CURRENCY_SIGN, ""))
-    return F.when(t.rlike(NUMBER_PATTERN), t.cast("decimal(24,6)"))
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(24,6)"))
 
 
 def _pack_grams_scaled(pack: Column) -> Column:
-    """Pack size in grams x 10^6 as a long (exact for up to six decimals); NULL if not g or kg."""
+    """Pack size in grams x 10^6 as a long (exact for up to six decimals); NULL if not g or kg, or beyond all measure."""
     t = trim_space(pack)
-    num = F.regexp_extract(t, PACK_PATTERN, 1)
+    num = F.regexp_extract(t, PACK_PATTERN, 1).try_cast("decimal(24,6)")
     unit = F.lower(F.regexp_extract(t, PACK_PATTERN, 2))
-    grams = F.when(unit == "kg", num.cast("decimal(24,6)") * 1000).when(unit == "g", num.cast("decimal(24,6)"))
-    return F.when(t.rlike(PACK_PATTERN), (grams * _SCALE).cast("long"))
+    grams = F.when(unit == "kg", num * 1000).when(unit == "g", num)
+    return F.when(t.rlike(PACK_PATTERN), (grams * _SCALE).try_cast("long"))
 
 
 def _per_kg(amount: Column, grams_scaled: Column) -> Column:
-    """floor(amount / kg) with amount >= 0: (amount x 1000 x 10^6) div (grams x 10^6)."""
-    a = (amount * 1000 * _SCALE).cast("long")
-    return ((a - a % grams_scaled) / grams_scaled).cast("bigint")
+    """floor(amount / kg) with amount >= 0: (amount x 1000 x 10^6) div (grams x 10^6); NULL if that fits no long."""
+    a = amount * F.lit(1000 * _SCALE).cast("decimal(10,0)")
+    g = grams_scaled.cast("decimal(19,0)")
+    return ((a - a % g) / g).try_cast("bigint")
 
 
-def _usable(pack: Column, price: Column) -> Column:
-    """A card is usable when its pack size reads as g or kg (non-zero) and its price as a number."""
+def _price_per_kg(pack: Column, price: Column) -> Column:
+    """Whole price per kilogram of a card, NULL unless it has a non-zero pack size in g or kg and a readable price."""
     g = _pack_grams_scaled(pack)
-    return g.isNotNull() & (g > 0) & _number(price).isNotNull()
+    return F.when(g > 0, _per_kg(_number(price), g))
 
 
-def priced_cards(spark: SparkSession, base: str) -> DataFrame:
+def priced_cards(cards: DataFrame) -> DataFrame:
     """Cards with a readable pack size and price: name trimmed, prices per kg as whole units."""
-    c = product_cards(spark, base)
-    g = _pack_grams_scaled(F.col("pack"))
-    price, mrp = _number(F.col("price")), _number(F.col("mrp"))
-    c = c.select("page_id", "pos", trim_space(F.col("name")).alias("name"), g.alias("_g"), price.alias("_p"), mrp.alias("_m"))
-    c = c.where(F.col("_g").isNotNull() & (F.col("_g") > 0) & F.col("_p").isNotNull())
-    return c.select("page_id", "pos", "name", _per_kg(F.col("_p"), F.col("_g")).alias("price_per_kg"),
-                    F.coalesce(_per_kg(F.col("_m"), F.col("_g")), F.lit(0).cast("bigint")).alias("mrp_per_kg"))
+    mrp = F.coalesce(_price_per_kg(F.col("pack"), F.col("mrp")), F.lit(0).cast("bigint"))
+    return cards.select("page_id", "pos", trim_space(F.col("name")).alias("name"), _price_per_kg(F.col("pack"), F.col("price")).alias("price_per_kg"),
+                        mrp.alias("mrp_per_kg")).where(F.col("price_per_kg").isNotNull())
 
 
-def product_prices(spark: SparkSession, base: str) -> DataFrame:
+def first_prices(cards: DataFrame) -> DataFrame:
     """One priced row per product name: the first card by page_id, then position on the page."""
-    pc = priced_cards(spark, base)
-    return first_per_key(pc, ["name"], [F.col("page_id"), F.col("pos")], ["price_per_kg", "mrp_per_kg", "page_id"]) \
+    return first_per_key(priced_cards(cards), ["name"], [F.col("page_id"), F.col("pos")], ["price_per_kg", "mrp_per_kg", "page_id"]) \
         .select("name", "price_per_kg", "mrp_per_kg", "page_id")
 
 
+def product_prices(spark: SparkSession, base: str) -> DataFrame:
+    """One priced row per product name on the landed pages."""
+    return first_prices(product_cards(spark, base))
+
+
 def price_history(spark: SparkSession, base: str) -> DataFrame:
     """The periods in which each product kept one price per kilogram, across page fetches.
 
@@ -86,7 +90,7 @@ def price_history(spark: SparkSession, base: str) -> DataFrame:
     product is one row per fetch time.  A price that returns later begins a new period.
     """
     fetched = read(spark, base, "product_pages", "page_id", "fetched_at")
-    offers = priced_cards(spark, base).where(F.col("name") != "").join(fetched, "page_id")
+    offers = priced_cards(product_cards(spark, base)).where(F.col("name") != "").join(fetched, "page_id")
     offers = first_per_key(offers, ["name", "fetched_at"], [F.col("page_id"), F.col("pos")], ["price_per_kg"])
     in_time = Window.partitionBy("name").orderBy("fetched_at")
     begins = F.coalesce(F.lag("price_per_kg").over(in_time) != F.col("price_per_kg"), F.lit(True))
@@ -97,23 +101,27 @@ def price_history(spark: SparkSession, base: str) -> DataFrame:
                           (F.col("price_per_kg") - F.lag("price_per_kg").over(in_turn)).alias("change"), "offers")
 
 
+def summarise(marks: DataFrame) -> DataFrame:
+    """Per parsed page: landmarks, cards, usable cards and a status."""
+    usable = F.filter("card_list", lambda c: _price_per_kg(c["pack"], c["price"]).isNotNull())
+    out = marks.select("page_id", "url", "title", "h1", "nav_links", F.size("card_list").cast("int").alias("cards"), F.size(usable).cast("int").alias("usable"))
+    status = F.when(F.col("cards") == 0, "no_cards").when(F.col("usable") == 0, "no_usable").otherwise("ok")
+    return out.withColumn("status", status)
+
+
 def page_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per page: title, first h1, nav link texts, cards, usable cards and a status."""
-    p = pages(spark, base)
-    marks = extract_landmarks(p)
-    out = marks.select(
-        "page_id", "url", "title", "h1", "nav_links", F.size("card_list").cast("int").alias("cards"),
-        F.size(F.filter("card_list", lambda c: _usable(c["pack"], c["price"]))).cast("int").alias("usable"))
-    status = F.when(F.col("cards") == 0, "no_cards").when(F.col("usable") == 0, "no_usable").otherwise("ok")
-    return out.select("page_id", "url", "title", "h1", "nav_links", "cards", "usable", status.alias("status"))
+    return summarise(extract_landmarks(pages(spark, base)))
 
 
-def run_product_prices(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
-    """Write the product table and the pages that yield no usable card (overwrite); return the report."""
-    product_prices(spark, base).write.mode("overwrite").parquet(f"{out_dir}/products")
-    page_summary(spark, base).where(F.col("status") != "ok").select("page_id", "url", "status") \
-        .write.mode("overwrite").parquet(f"{out_dir}/pages_without_cards")
-    return spark.read.parquet(f"{out_dir}/pages_without_cards")
+def run_product_prices(spark: SparkSession, base: str, out_dir: str) -> None:
+    """Publish the ``products`` table and the ``pages_without_cards`` (no usable card) in ``out_dir``; pages are parsed once."""
+    path = staging_path(spark, "parsed-pages")
+    extract_landmarks(pages(spark, base)).write.parquet(path)
+    marks = spark.read.parquet(path)
+    cards = marks.select("page_id", F.explode("card_list").alias("card")).select("page_id", "card.*")
+    without = summarise(marks).where(F.col("status") != "ok").select("page_id", "url", "status")
+    publish(spark, out_dir, {"products": first_prices(cards), "pages_without_cards": without})
 
 
 def price_rankings(spark: SparkSession, base: str, k: int = 10) -> DataFrame:

@@ -1,22 +1,24 @@
 """The jobs that publish tables, run end to end: write every output, then read the main one back.
 
 Each function takes a target folder, where a rerun replaces the earlier output; without one it
-writes to a fresh folder in the shared staging area.
+writes to a fresh folder in the shared staging area.  Jobs with several tables replace them all at once
+(:mod:`tallyspark.sources.published`).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.plans import cards, churn, pages, retail, workforce
+from tallyspark.plans import card_accounts, cards, churn, cross_sell, customers, pages, retail, workforce
 from tallyspark.session import staging_path
+from tallyspark.sources.published import publish, published
 
 
 def clean_orders(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Cleaned order lines; payments per order and type and the orders dropped by each rule lie beside them."""
     out = out or staging_path(spark, "clean-orders")
     retail.run_clean_orders(spark, base, out)
-    return spark.read.parquet(f"{out}/lines")
+    return published(spark, out, "lines")
 
 
 def joined_lines(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -33,7 +35,9 @@ def final_data(spark: SparkSession, base: str, out: str | None = None) -> DataFr
 
 def clean_join(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Cards, spends and repayments joined, with the ledger rows of unreadable months beside them."""
-    return cards.run_clean_join(spark, base, out or staging_path(spark, "card-join"))
+    out = out or staging_path(spark, "card-join")
+    cards.run_clean_join(spark, base, out)
+    return published(spark, out, "joined")
 
 
 def month_quarantine(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -47,7 +51,7 @@ def product_prices(spark: SparkSession, base: str, out: str | None = None) -> Da
     """Priced products, with the pages that gave no usable card beside them."""
     out = out or staging_path(spark, "product-prices")
     pages.run_product_prices(spark, base, out)
-    return spark.read.parquet(f"{out}/products")
+    return published(spark, out, "products")
 
 
 def price_history(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -62,3 +66,25 @@ def attrition_scores(spark: SparkSession, base: str, out: str | None = None) ->
     out = out or staging_path(spark, "attrition-scores")
     churn.score_batch(spark, base).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def cross_sell_offers(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The campaign list of products to offer to each customer."""
+    out = out or staging_path(spark, "cross-sell-offers")
+    publish(spark, out, {"offers": cross_sell.cross_sell_offers(spark, base)})
+    return published(spark, out, "offers")
+
+
+def account_months(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Card accounts month by month, with the ledger rows that no account has beside them."""
+    out = out or staging_path(spark, "account-months")
+    entries = card_accounts.account_entries(spark, base)
+    publish(spark, out, {"accounts": card_accounts.account_months(entries), "left_out": card_accounts.left_out_entries(entries)})
+    return published(spark, out, "accounts")
+
+
+def customer_profile(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The customer table for campaigns."""
+    out = out or staging_path(spark, "customer-profile")
+    publish(spark, out, {"customers": customers.customer_profile(spark, base)})
+    return published(spark, out, "customers")

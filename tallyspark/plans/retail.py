@@ -9,7 +9,7 @@ money from ``mrp``, ``discount`` and ``cost_per_unit``:
 * profit = sales - cost
 
 Unless a report says otherwise it runs on the uncleaned rows.  Dimension tables that are fixed
-in size (``product_info``, ``store_info``) are broadcast after a row-count check; tables that grow
+in size (``product_info``, ``store_info``) are broadcast where Spark measures them as small; tables that grow
 with the business (``shoppers``, ``order_payments``, ``order_reviews``) are pre-aggregated to one
 row per key before they meet the line table.  Money stays decimal end to end, so sums are exact
 and independent of partitioning.
@@ -26,6 +26,8 @@ from tallyspark.functions.numeric import MONEY, money_sum, pct
 from tallyspark.functions.text import norm_lower, norm_upper
 from tallyspark.operators.pick import first_overall, first_per_key
 from tallyspark.operators.rank import ntile, small_rank, top_k
+from tallyspark.session import staging_path
+from tallyspark.sources.published import publish
 from tallyspark.sources.tables import read
 
 LINE_KEYS = ["order_id", "product_id", "customer_id", "channel", "delivered_store_id", "bill_ts",
@@ -113,23 +115,23 @@ def _distinct_count(df: DataFrame, expr: Column, name: str) -> DataFrame:
 # Cleaning and staging
 # ---------------------------------------------------------------------------------------------
 
-def order_conflicts_from_rows(rows: DataFrame) -> DataFrame:
-    """Per order: which consistency rules it breaks, read straight from the unit rows.
+def order_conflicts_from_rows(rows: DataFrame, units: Column | None = None) -> DataFrame:
+    """Per order: which consistency rules it breaks, from unit rows, or from lines that stand for ``units`` rows each.
 
-    The rules are insensitive to repeated rows, and the order's row count and line total (the
-    sum of (mrp - discount) over its unit rows, equal to the sum of its grouped line totals) are
-    plain sums, so no grouping into lines is needed first.  Every aggregate is a hash aggregate
+    The rules are insensitive to repeated rows, and the order's row count and total are plain sums.
+    Every aggregate is a hash aggregate
     with map-side combining: distinct counts for the text columns (store, customer), and
     ``min <> max`` for the fixed-width ones (bill time and the three prices), which needs no
     distinct expansion.  Both halves come out partitioned by ``order_id``, so joining them adds
     no shuffle.
     """
+    units = F.lit(1) if units is None else units
     per_order = rows.groupBy("order_id").agg(
         (F.countDistinct("delivered_store_id") > 1).alias("store"),
         (F.countDistinct("customer_id") > 1).alias("customer"),
         (F.min("bill_ts") != F.max("bill_ts")).alias("bill_ts"),
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.col("mrp") - F.col("discount")).alias("line_total"))
+        F.sum(units).alias("rows"),
+        F.sum((F.col("mrp") - F.col("discount")) * units).alias("line_total"))
     price = (rows.groupBy("order_id", "product_id").agg(
         ((F.min("cost_per_unit") != F.max("cost_per_unit")) | (F.min("mrp") != F.max("mrp"))
          | (F.min("discount") != F.max("discount"))).alias("price"))
@@ -143,11 +145,13 @@ def _conflict_rows(flags: DataFrame) -> DataFrame:
                  .select("order_id", "reason", F.col("rows").cast("bigint").alias("rows")))
 
 
-def clean_orders_frames(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """All frames of the retail cleaning job (lazy): cleaned lines, payments, drop counts."""
-    raw = read(spark, base, "order_lines", *LINE_KEYS)
-    grouped = group_lines(raw)
-    flags = order_conflicts_from_rows(raw)
+def clean_orders_frames(spark: SparkSession, base: str, grouped: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All frames of the retail cleaning job (lazy): cleaned lines, payments, drop counts.
+
+    Every rule is decided on the ``grouped`` lines, so the unit rows are read and shuffled once.
+    """
+    grouped = group_lines(read(spark, base, "order_lines", *LINE_KEYS)) if grouped is None else grouped
+    flags = order_conflicts_from_rows(grouped, F.col("quantity"))
     broken = F.col("store") | F.col("customer") | F.col("bill_ts") | F.col("price")
     bad = flags.where(broken)
     checked = (flags.where(~broken).select("order_id", "line_total")
@@ -173,18 +177,16 @@ def clean_orders(spark: SparkSession, base: str) -> DataFrame:
     return clean_orders_frames(spark, base)["lines"]
 
 
-def run_clean_orders(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
-    """Run the cleaning job and write its three outputs under ``out_dir`` (overwriting).
+def run_clean_orders(spark: SparkSession, base: str, out_dir: str) -> None:
+    """Run the cleaning job and publish its three tables in ``out_dir``, replacing those of an earlier run.
 
     ``lines`` -- the cleaned line table; ``payments_by_type`` -- payment_value summed per order
-    and payment type; ``dropped`` -- orders dropped per rule.  Returns the dropped counts read
-    back from the written table.
+    and payment type; ``dropped`` -- orders dropped per rule.  The lines are grouped once and staged.
     """
-    frames = clean_orders_frames(spark, base)
-    frames["lines"].write.mode("overwrite").parquet(f"{out_dir}/lines")
-    frames["payments"].write.mode("overwrite").parquet(f"{out_dir}/payments_by_type")
-    frames["dropped"].coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/dropped")
-    return spark.read.parquet(f"{out_dir}/dropped")
+    path = staging_path(spark, "grouped-lines")
+    group_lines(read(spark, base, "order_lines", *LINE_KEYS)).write.parquet(path)
+    frames = clean_orders_frames(spark, base, spark.read.parquet(path))
+    publish(spark, out_dir, {"lines": frames["lines"], "payments_by_type": frames["payments"], "dropped": frames["dropped"].coalesce(1)})
 
 
 def joined_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -472,7 +474,7 @@ def single_vs_multi_category(spark: SparkSession, base: str) -> DataFrame:
 # Baskets and categories
 # ---------------------------------------------------------------------------------------------
 
-def _pairs_among(order_products: DataFrame, bucket_products: int = 1000) -> DataFrame:
+def pairs_among(order_products: DataFrame, bucket_products: int = 1000) -> DataFrame:
     """Orders per product pair (a < b) among distinct (order_id, product_id) rows.
 
     An order with n products is split into ceil(n / ``bucket_products``) buckets by a hash of
@@ -506,11 +508,11 @@ def top_pairs(spark: SparkSession, base: str, k: int = 10, probe_products: int =
     freq = op.groupBy("product_id").agg(F.count(F.lit(1)).alias("c"))
     probe_set = F.broadcast(freq.orderBy(F.col("c").desc(), F.col("product_id")).limit(max(probe_products, 2 * k))
                             .select("product_id"))
-    probe = _pairs_among(op.join(probe_set, "product_id", "left_semi"))
+    probe = pairs_among(op.join(probe_set, "product_id", "left_semi"))
     best = probe.orderBy(F.col("orders").desc(), "product_a", "product_b").limit(k).collect()
     t = int(best[-1]["orders"]) if len(best) >= k else 1
     sub = op.join(freq.where(F.col("c") >= t).select("product_id"), "product_id", "left_semi")
-    pairs = _pairs_among(sub).where(F.col("orders") >= t)
+    pairs = pairs_among(sub).where(F.col("orders") >= t)
     return pairs.orderBy(F.col("orders").desc(), "product_a", "product_b").limit(k)
 
 

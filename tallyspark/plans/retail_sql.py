@@ -335,3 +335,33 @@ SELECT delivered_store_id, category, orders, units, sales, profit,
        CAST(row_number() OVER (PARTITION BY delivered_store_id ORDER BY sales DESC, category) AS INTEGER) AS rank
 FROM p
 """
+
+CROSS_SELL_OFFERS_SQL = f"""
+WITH op AS (SELECT DISTINCT order_id, product_id FROM order_lines),
+     pairs AS (SELECT a.product_id AS own, b.product_id AS product_id, count(*) AS orders
+               FROM op a JOIN op b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2),
+     owned AS (SELECT DISTINCT customer_id, product_id FROM order_lines WHERE customer_id IS NOT NULL),
+     best AS (SELECT o.customer_id, p.product_id, p.own, p.orders FROM owned o JOIN pairs p ON o.product_id = p.own
+              WHERE (o.customer_id, p.product_id) NOT IN (SELECT (customer_id, product_id) FROM owned)
+              QUALIFY row_number() OVER (PARTITION BY o.customer_id, p.product_id ORDER BY p.orders DESC, p.own) = 1),
+     top AS (SELECT *, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY orders DESC, product_id) AS INTEGER) AS rank FROM best)
+SELECT customer_id, rank, top.product_id, c.category, own AS because_product_id, orders AS orders_together
+FROM top LEFT JOIN {_CATS} c ON top.product_id = c.product_id WHERE rank <= 5
+"""
+
+CUSTOMER_PROFILE_SQL = f"""
+WITH l AS (SELECT x.*, c.category FROM ({CLEAN_ORDERS_SQL}) x LEFT JOIN {_CATS} c ON x.product_id = c.product_id WHERE customer_id IS NOT NULL),
+     r AS (SELECT order_id, satisfaction_score FROM order_reviews
+           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY review_ts, satisfaction_score NULLS LAST) = 1),
+     s AS (SELECT customer_id, avg(satisfaction_score)::DOUBLE AS avg_score
+           FROM (SELECT DISTINCT customer_id, order_id FROM l) JOIN r USING (order_id) GROUP BY 1),
+     t AS (SELECT customer_id, category FROM l WHERE category IS NOT NULL GROUP BY 1, 2
+           QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY sum(quantity) DESC, category) = 1),
+     b AS (SELECT customer_id, count(DISTINCT order_id) AS orders, sum(quantity) AS units, sum(total_amounts) AS sales,
+                  sum(total_amounts) - sum(cost_per_unit * quantity) AS profit, min(bill_ts) AS first_purchase, max(bill_ts) AS last_purchase,
+                  count(DISTINCT lower(trim(channel))) AS channels FROM l GROUP BY 1)
+SELECT custid, upper(trim(gender)) AS gender, customer_state, coalesce(orders, 0) AS orders, coalesce(units, 0) AS units,
+       coalesce(sales, 0) AS sales, coalesce(profit, 0) AS profit, first_purchase, last_purchase, coalesce(channels, 0) AS channels,
+       t.category AS top_category, avg_score
+FROM shoppers LEFT JOIN b ON custid = b.customer_id LEFT JOIN t ON custid = t.customer_id LEFT JOIN s ON custid = s.customer_id
+"""

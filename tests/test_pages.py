@@ -98,3 +98,12 @@ def test_cards_inside_unclosed_cards_are_counted(spark, tmp_path):
     page = _page("t", ['<div class="sku-card"><h3 class="sku-name">Open</h3>', _card("Next", "1 kg", "₹5")])
     _write_pages(spark, str(tmp_path), [(1, "/u", dt.datetime(2024, 1, 1), page)])
     assert [(r.pos, r.name) for r in P.product_cards(spark, str(tmp_path)).orderBy("pos").collect()] == [(0, "Open"), (1, "Next")]
+
+
+def test_amounts_beyond_all_measure(spark, tmp_path):
+    """One absurd price or pack size costs its own card, not the job."""
+    cards = [_card("Gold", "1 kg", "₹99999999999"), _card("Noise", "1 kg", "₹" + "9" * 25), _card("Dust", "0.000001 g", "₹" + "9" * 18),
+             _card("Heavy", "9" * 30 + " kg", "₹5"), _card("Air", "0 g", "₹5"), _card("Rice", "1 kg", "₹7", "₹" + "8" * 40)]
+    _write_pages(spark, str(tmp_path), [(1, "/u", dt.datetime(2024, 1, 1), _page("t", cards)), (2, "/v", dt.datetime(2024, 1, 2), _page("t", cards[1:3]))])
+    assert {r["name"]: (r["price_per_kg"], r["mrp_per_kg"]) for r in P.product_prices(spark, str(tmp_path)).collect()} == {"Gold": (99999999999, 0), "Rice": (7, 0)}
+    assert [(r["usable"], r["status"]) for r in P.page_summary(spark, str(tmp_path)).orderBy("page_id").collect()] == [(2, "ok"), (0, "no_usable")]

@@ -62,5 +62,5 @@ def test_scalar_figures_need_no_nested_loop_join(spark, small, fn):
 
 def test_pairs_join_on_order_and_bucket(spark, small):
     op = spark.read.parquet(f"{small}/order_lines.parquet").select("order_id", "product_id").distinct()
-    text = plan_text(retail._pairs_among(op))
+    text = plan_text(retail.pairs_among(op))
     assert re.search(r"Left keys \[2\]: \[order_id#\d+, _s#\d+\]", text), text

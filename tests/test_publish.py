@@ -1,10 +1,13 @@
-"""Published tables equal the frames they come from, beside their reports, and reruns replace them."""
+"""Published tables equal the frames they come from, and a run replaces the one before as a whole."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark.plans import cards, pages, publish, retail, workforce
+from tallyspark.sources.published import publish as publish_tables
+from tallyspark.sources.published import published
 from tests.compare import assert_same_rows, spark_rows
 
 JOBS = [
@@ -23,4 +26,17 @@ def test_published_table(spark, small, scratch, job, frame, beside):
     for _ in range(2):
         assert_same_rows(spark_rows(job(spark, small, f"{scratch}/out")), want)
     for name in beside:
-        assert spark.read.parquet(f"{scratch}/out/{name}").columns
+        assert published(spark, f"{scratch}/out", name).columns
+
+
+def test_job_that_stops_between_two_tables_changes_nothing(spark, scratch):
+    out = f"{scratch}/out"
+    with pytest.raises(FileNotFoundError):
+        published(spark, out, "a")
+    table = lambda value: spark.range(1).select(F.lit(value).alias("run"))
+    publish_tables(spark, out, {"a": table(1), "b": table(1)})
+    with pytest.raises(Exception, match="stopped"):
+        publish_tables(spark, out, {"a": table(2), "b": spark.range(1).select(F.raise_error(F.lit("stopped")).alias("run"))})
+    assert [published(spark, out, name).first()["run"] for name in "ab"] == [1, 1]
+    publish_tables(spark, out, {"a": table(3), "b": table(3)})
+    assert [published(spark, out, name).first()["run"] for name in "ab"] == [3, 3]

@@ -92,5 +92,5 @@ def test_pair_counts_with_large_orders_split(spark):
     want = Counter(pair for items in baskets.values() for pair in itertools.combinations(sorted(set(items)), 2))
     for bucket in (3, 1000):
         got = {(r["product_a"], r["product_b"]): r["orders"]
-               for r in R._pairs_among(df, bucket_products=bucket).collect()}
+               for r in R.pairs_among(df, bucket_products=bucket).collect()}
         assert got == dict(want)
