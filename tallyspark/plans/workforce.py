@@ -28,6 +28,7 @@ from tallyspark.functions.text import norm_lower, norm_upper, strict_bigint
 from tallyspark.operators.pick import first_per_key
 from tallyspark.operators.quantiles import exact_quantiles
 from tallyspark.operators.rank import ntile, row_number
+from tallyspark.sources.csv_records import read_records
 from tallyspark.sources.tables import read
 
 MANAGER_TITLE = "Manager"
@@ -50,10 +51,10 @@ FINAL_SCHEMA = T.StructType([
     T.StructField("tenure", T.IntegerType())])
 
 
-#: How text survives the CSV file: quotes doubled, spaces and line breaks kept.
-#: Empty fields are NULL and quoted empty ones are text; for that, readers need a mark for NULL that no text equals.
+#: How text survives the CSV file: quotes doubled, spaces and line breaks kept, NULL empty and empty text quoted.
 CSV_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-CSV_READ = {**CSV_TEXT, "multiLine": True, "nullValue": "\0"}
+#: Rows of one CSV file, which is read by one task.
+CSV_FILE_ROWS = 500_000
 
 
 # ---------------------------------------------------------------------------------------------
@@ -120,15 +121,14 @@ def final_data(spark: SparkSession, base: str) -> DataFrame:
 def run_final_data(spark: SparkSession, base: str, out_dir: str) -> str:
     """Write the joined file as a CSV folder with header (overwrite); return as_of as text.
 
-    as_of is kept beside the data in ``<out_dir>/_as_of`` (names starting with ``_`` are skipped by
-    readers of the folder), so scoring jobs can reuse the same reference day.
+    as_of, the latest last_date in the file, is kept beside the data in ``<out_dir>/_as_of`` (names starting with ``_``
+    are skipped by readers of the folder), so scoring jobs can reuse the same reference day.
     """
-    df = final_data(spark, base)
-    df.write.mode("overwrite").options(**CSV_TEXT).csv(out_dir)
-    as_of = df.agg(F.max("last_date").cast("string").alias("as_of"))
-    as_of.coalesce(1).write.mode("overwrite").json(f"{out_dir}/_as_of")
-    value = spark.read.json(f"{out_dir}/_as_of").collect()
-    return value[0]["as_of"] if value and "as_of" in value[0] else None
+    final_data(spark, base).write.mode("overwrite").options(**CSV_TEXT, maxRecordsPerFile=CSV_FILE_ROWS).csv(out_dir)
+    written = read_records(spark, out_dir, FINAL_COLUMNS)
+    written.agg(F.max("last_date").alias("as_of")).coalesce(1).write.mode("overwrite").json(f"{out_dir}/_as_of")
+    value = spark.read.schema("as_of string").json(f"{out_dir}/_as_of").collect()
+    return value[0]["as_of"] if value else None
 
 
 class MissingColumns(ValueError):
@@ -137,15 +137,15 @@ class MissingColumns(ValueError):
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
     """Column names in the header of a CSV folder."""
-    return spark.read.options(**CSV_READ).csv(path).columns
+    return spark.read.options(**CSV_TEXT).csv(path).columns
 
 
 def reload_final_csv(spark: SparkSession, path: str, required: Sequence[str] = tuple(FINAL_COLUMNS)) -> tuple[DataFrame, DataFrame]:
     """Read the workforce CSV folder back with a declared schema.
 
     Fails with :class:`MissingColumns` when the header lacks a required column.  A line with the
-    wrong number of fields, or with an integer or boolean field that does not read, goes to the
-    second frame (``line`` holds its text) and not to the first.  Dates that do not read as
+    wrong number of fields or an open quote, or with an integer or boolean field that does not read, goes to the
+    second frame (``line`` holds its text) and not to the first; the lines after it are read as ever.  Dates that do not read as
     yyyy-MM-dd become NULL.  The loaded rows are persisted for reuse.
     """
     spark.catalog.refreshByPath(path)
@@ -153,24 +153,20 @@ def reload_final_csv(spark: SparkSession, path: str, required: Sequence[str] = t
     missing = [c for c in required if c not in header]
     if missing:
         raise MissingColumns(f"missing required columns: {', '.join(missing)}")
-    known = {f.name: f.dataType for f in FINAL_SCHEMA.fields}
-    fields = []
-    for name in header:
-        dtype = known.get(name, T.StringType())
-        if isinstance(dtype, T.DateType):
-            dtype = T.StringType()
-        fields.append(T.StructField(name, dtype))
-    fields.append(T.StructField("_corrupt", T.StringType()))
-    parsed = (spark.read.schema(T.StructType(fields)).options(**CSV_READ).option("mode", "PERMISSIVE")
-              .option("columnNameOfCorruptRecord", "_corrupt").csv(path))
+    parsed = read_records(spark, path, header)
+    known = {f.name: f.dataType for f in FINAL_SCHEMA.fields if f.name in header}
+    values, bad = {}, F.col("bad")
     for name, dtype in known.items():
-        if isinstance(dtype, T.DateType) and name in header:
-            parsed = parsed.withColumn(name, F.try_to_date(F.col(name), "yyyy-MM-dd"))
-    parsed = parsed.persist()
-    good = parsed.where(F.col("_corrupt").isNull()).select(*[c for c in FINAL_COLUMNS if c in header],
-                                                            *[c for c in header if c not in known])
-    bad = parsed.where(F.col("_corrupt").isNotNull()).select(F.col("_corrupt").alias("line"))
-    return good, bad
+        text = F.col(name)
+        if isinstance(dtype, T.DateType):
+            values[name] = F.try_to_date(text, "yyyy-MM-dd")
+        elif not isinstance(dtype, T.StringType):
+            wanted = "(?i)true|false" if isinstance(dtype, T.BooleanType) else "[+-]?[0-9]+"
+            values[name] = F.when(text.rlike(f"^(?:{wanted})$"), text.try_cast(dtype))
+            bad = bad | (text.isNotNull() & values[name].isNull())
+    parsed = parsed.withColumns({**values, "bad": bad}).persist()
+    good = parsed.where(~F.col("bad")).select(*[c for c in FINAL_COLUMNS if c in header], *[c for c in header if c not in known])
+    return good, parsed.where("bad").select("line")
 
 
 # ---------------------------------------------------------------------------------------------

@@ -8,6 +8,7 @@ import pytest
 
 from tallyspark.plans import workforce as W
 from tallyspark.plans import workforce_sql as Q
+from tallyspark.sources.csv_records import records
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 CASES = [
@@ -80,7 +81,8 @@ def test_csv_round_trip_and_bad_lines(spark, odd, scratch):
     assert as_of is not None
     rows, bad = W.reload_final_csv(spark, out)
     assert bad.count() == 0
-    assert_same_rows(spark_rows(rows), spark_rows(W.final_data(spark, odd)))
+    written = spark_rows(rows)
+    assert_same_rows(written, spark_rows(W.final_data(spark, odd)))
     # Hand-made malformed lines appended to the folder: a short line, a non-integer salary and
     # an unreadable date (the last one is kept with a NULL date).
     header = open([os.path.join(out, f) for f in sorted(os.listdir(out)) if f.endswith(".csv")][0]).readline()
@@ -90,11 +92,29 @@ def test_csv_round_trip_and_bad_lines(spark, odd, scratch):
         fh.write("1,T100,Analyst\n")
         fh.write("2,T100,Analyst,d001,Sales,1970-01-01,A,B,M,1990-01-01,3,A,false,,lots,50,20\n")
         fh.write("3,T100,Analyst,d001,Sales,1970-13-01,A,B,M,1990-01-01,3,A,false,,100,50,20\n")
+        # An open quote, good rows after it, a text with a line break and quotes, and another open quote.
+        fh.write('4,T100,Analyst,d001,Sales,1970-01-01,"A,B,M,1990-01-01,3,A,false,,100,50,20\n')
+        fh.write("5,T100,Analyst,d001,Sales,1970-01-01,A,B,M,1990-01-01,3,A,false,,100,50,20\n" * 3)
+        fh.write('6,T100,Analyst,d001,Sales,1970-01-01,"A\nthe ""1st""",O"B,M,1990-01-01,3,A,false,,100,50,20\n')
+        fh.write('7,T100,Analyst,d001,Sales,1970-01-01,A,"B,M,1990-01-01,3,A,false,,100,50,20\n')
+        fh.write("8,T100,Analyst,d001,Sales,1970-01-01,A,B,M,1990-01-01,3,A,false,,100,50,20")
     rows2, bad2 = W.reload_final_csv(spark, out)
     lines = sorted(r["line"] for r in bad2.collect())
-    assert len(lines) == 2 and lines[0].startswith("1,T100") and "lots" in lines[1]
+    assert [line[0] for line in lines] == ["1", "2", "4", "7"] and "lots" in lines[1]
     kept = rows2.where("emp_no = 3").collect()
     assert len(kept) == 1 and kept[0]["birth_date"] is None
+    more = rows2.where("emp_no between 4 and 8").orderBy("emp_no").collect()
+    assert [r["emp_no"] for r in more] == [5, 5, 5, 6, 8] and (more[3]["first_name"], more[3]["last_name"]) == ('A\nthe "1st"', 'O"B')
+    assert rows2.count() == len(written) + 6
+
+
+def test_open_quotes_that_seem_to_close_each_other():
+    """Two open quotes never make one record of the good lines between them."""
+    good = "\n".join(f"{k},x,y" for k in range(50))
+    text = f'a,b,c\n"1,x,y\n{good}\n2,x",y\n3,"x\n\nz",y\r\n4,,""'
+    found = list(records(text, ["a", "b", "c"]))
+    assert [line for values, line in found if values is None] == ['"1,x,y'] and len(found) == 54
+    assert [values for values, _ in found[-3:]] == [["2", 'x"', "y"], ["3", "x\n\nz", "y"], ["4", None, ""]]
 
 
 def test_missing_columns_rejected(spark, scratch):
