@@ -198,11 +198,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_task: int = PIE
         waiting = packed.where("open").agg(F.count(F.lit(1)), F.countDistinct("sequence_id")).first()
         sequences = packed.agg(F.countDistinct("sequence_id")).first()[0] if before is not None else None
         if not waiting[0] or (before is not None and sequences >= before):
-            done.append(packed)
+            # An exchange that needs more sequences than before is undone.
+            done.append(packed if before is None or sequences <= before else waiting_rows)
             break
+        waiting_rows = packed.where("open")
         done.append(packed.where("NOT open"))
         tasks = -(-waiting[0] // pieces_per_task)
-        rest = packed.where("open").drop("sequence_id", "offset", "open").repartition(tasks, F.xxhash64(*pieces.columns, F.lit(turn)))
+        rest = waiting_rows.drop("sequence_id", "offset", "open").repartition(tasks, F.xxhash64(*pieces.columns, F.lit(turn)))
         before, turn = waiting[1], turn + 1
     return reduce(DataFrame.unionByName, done).drop("open")
 

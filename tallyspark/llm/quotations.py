@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from tallyspark.operators.rank import ordered_index
 from tallyspark.session import checkpoint_dir
 
-_MARKS = r"^((?:[ \t]*>)+)"
+#: One class of characters, not a repeated group, as Java matches each repeat of a group on its stack.
+_MARKS = r"^[ \t>]*>"
 
 
 def _lines(text: Column) -> Column:
     """The lines of a text as (level, words), the level being the number of quotation marks in front."""
     return F.transform(F.split(text, r"\r?\n"), lambda line: F.struct(
-        F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 1), r"[ \t]", "")).alias("level"),
+        F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 0), r"[ \t]", "")).alias("level"),
         F.regexp_replace(line, _MARKS + " ?", "").alias("words")))
 
 

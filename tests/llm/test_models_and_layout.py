@@ -138,6 +138,24 @@ def test_packed_documents_come_back_whole(spark):
     assert max(sequences.values()) <= 64 and len(sequences) == -(-want // 64)
 
 
+def test_worse_exchange_is_undone(spark, monkeypatch):
+    """Where dealing documents out anew needs more sequences, the packing before it stays."""
+    whole = packing.best_fit_decreasing
+    one_each = lambda lengths, capacity: (np.arange(len(lengths)), np.zeros(len(lengths), dtype=np.int64), capacity - lengths)
+    pack = packing._pack
+    monkeypatch.setattr(packing, "_pack", lambda batches, capacity, turn: _pack_with(pack, whole if turn == 0 else one_each, batches, capacity, turn))
+    pieces = spark.range(60).selectExpr("id AS doc_id", "30 + id % 40 AS length").repartition(3)
+    rows = packing.pack(pieces, capacity=100).collect()
+    monkeypatch.undo()
+    assert sorted(r.doc_id for r in rows) == list(range(60))
+    assert len({r.sequence_id for r in rows}) < 45
+
+
+def _pack_with(pack, method, batches, capacity, turn):
+    packing.best_fit_decreasing = method
+    return pack(batches, capacity, turn)
+
+
 PAGE = """<head><title>no</title></head><body><h1>A  head</h1>one<br>two <b>bold</b> &amp; more<p>first<p>second<div hidden>no</div>
 <ul><li>a<li>b<ol start=3><li>x<li>y</ol><li>c</ul><table><tr><th>Name<th>Sum<tr><td>Apples<td>3<tr><td>Fig<td>12</table><pre>  as
    is</pre><span style="display: none">no</span>end"""
@@ -181,3 +199,10 @@ def test_replies_to_repeated_messages(spark):
             (4, "> Thanks.\nWelcome."), (5, ">> Here is the plan.\n> Thanks.\nAny time."), (6, "One. Two."), (7, "Two."), (8, "One."), (9, "> One. Two.\nThree.")]
     rows = quotations.reply_order(spark.createDataFrame(mail, "turn long, text string").selectExpr("1 conv_id", "*", "'user' role")).collect()
     assert {r.turn: r.reply_to for r in rows} == {0: None, 1: 0, 2: None, 3: 2, 4: 3, 5: 1, 6: None, 7: None, 8: None, 9: 6}
+
+
+def test_very_long_quotation_marks(spark):
+    """Made-up mail with thousands of quotation marks before a line."""
+    mail = [(1, "Hello there, old friend."), (2, "> Hello there, old friend.\nHi."), (3, "> " * 20000 + "deep\nYes.")]
+    rows = quotations.reply_order(spark.createDataFrame(mail, "turn long, text string").selectExpr("1 conv_id", "*", "'user' role")).collect()
+    assert {r.turn: (r.reply_to, r.text) for r in rows} == {1: (None, "Hello there, old friend."), 2: (1, "Hi."), 3: (None, "Yes.")}
