@@ -36,7 +36,7 @@ TOP_TERMS = 200
 BLOCK_TERMS = 1 << 16
 BUNDLE_GROUPS = 16
 #: Different terms that a counting task holds before it passes its counts on.
-_HELD_TERMS = 400_000
+_HELD_TERMS = 1_000_000
 #: Bytes of text split into terms at once.
 _PIECE_BYTES = 1 << 20
 
@@ -176,7 +176,8 @@ def _term_values(used: DataFrame, groups: DataFrame) -> DataFrame:
     language = groups.groupBy("lang").agg(F.sum("in_vocabulary").alias("lang_total"))
     sized = groups.join(language, "lang").select("lang", "source", (F.col("in_vocabulary") + F.col("size")).alias("total"),
                                                  (F.col("lang_total") + F.col("size")).alias("lang_total"))
-    share = "1 + ((cast({0} + 1 as decimal(20, 0)) * 1000000000) div {1})"
+    # Decimals only where a billion times the uses would leave 64 bits.
+    share = ("1 + if({0} < 9000000000, (({0} + 1) * 1000000000) div {1}, (cast({0} + 1 as decimal(20, 0)) * 1000000000) div {1})")
     shares = used.join(sized, ["lang", "source"]).select("lang", "source", F.col("term").alias("item"), F.expr(share.format("uses", "total")).alias("own"),
                                                          F.expr(share.format("lang_uses", "lang_total")).alias("usual"))
     return shares.where("own > usual").select("lang", "source", "item", F.expr("(own - usual) * (own - usual) div usual").alias("value"))
@@ -195,21 +196,21 @@ def source_divergence(docs: DataFrame, top_terms: int = TOP_TERMS, least_documen
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("text", "lang", "source")])
+    # All rows of a term meet in one partition, where its uses by each source and by the whole language are summed.
+    of_term = Window.partitionBy("lang", "term")
+    counts = (texts.mapInArrow(_count_terms, _COUNTS).repartition("lang", "term").groupBy("lang", "source", "term")
+              .agg(F.sum("uses").alias("uses"), F.sum("docs").alias("docs"))
+              .select("lang", "source", "term", "uses", F.sum("uses").over(of_term).alias("lang_uses"), F.sum("docs").over(of_term).alias("docs")))
     path = staging_path(spark, "source-terms")
-    texts.mapInArrow(_count_terms, _COUNTS).groupBy("lang", "source", "term").agg(F.sum("uses").alias("uses"), F.sum("docs").alias("docs")).write.parquet(path)
+    counts.where((F.col("docs") >= least_documents) | F.col("term").isNull()).drop("docs").write.parquet(path)
     counts = spark.read.parquet(path)
-    vocabulary = (counts.where(F.col("term").isNotNull()).groupBy("lang", "term").agg(F.sum("uses").alias("lang_uses"), F.sum("docs").alias("docs"))
-                  .where(F.col("docs") >= least_documents).drop("docs"))
-    vocabulary = ordered_index(vocabulary, [F.col("term")], ["lang"], pos_col="number", size_col="size")
-    path = staging_path(spark, "source-vocabulary")
-    counts.drop("docs").join(vocabulary.drop("size"), ["lang", "term"], "left").where(F.col("number").isNotNull() | F.col("term").isNull()).write.parquet(path)
-    used = spark.read.parquet(path)
+    used = counts.where(F.col("term").isNotNull())
+    vocabulary = ordered_index(used.select("lang", "term").distinct(), [F.col("term")], ["lang"], pos_col="number", size_col="size")
     sizes = vocabulary.groupBy("lang").agg(F.max("size").alias("size"))
-    groups = used.groupBy("lang", "source").agg(F.sum("uses").alias("in_vocabulary")).join(sizes, "lang", "left").fillna(0, ["size"])
-    used = used.where(F.col("term").isNotNull())
+    groups = counts.groupBy("lang", "source").agg(F.sum("uses").alias("in_vocabulary")).join(sizes, "lang", "left").fillna(0, ["size"])
 
     order = Window.partitionBy("lang", "source").orderBy(F.col("value").desc(), "item")
-    pairs = _pair_values(used, groups).withColumn("rank", F.row_number().over(order))
+    pairs = _pair_values(used.join(vocabulary.drop("size"), ["lang", "term"]), groups).withColumn("rank", F.row_number().over(order))
     terms = _term_values(used, groups).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_terms)
     columns = ["lang", "source", "part", "item", "value", "rank"]
     return pairs.withColumn("part", F.lit("pair")).select(columns).unionByName(terms.withColumn("part", F.lit("term")).select(columns))
