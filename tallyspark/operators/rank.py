@@ -70,6 +70,26 @@ def ntile(df: DataFrame, order: Sequence[Column], k: int, out: str = "tile",
     return idx.withColumn(out, ntile_of(F.col("_pos"), F.col("_n"), k)).drop("_pos", "_n")
 
 
+def ntile_counted(df: DataFrame, value: str, tie: str, k: int, out: str = "tile", descending: bool = False) -> DataFrame:
+    """NTILE(k) over ``value``, ties broken by ``tie`` (unique, ascending), for a value that takes few different values.
+
+    Counting the rows of each value tells where in the order they lie.  All rows of a value that
+    lies within one tile get that tile; only rows of the at most k - 1 values that a tile border
+    cuts are sorted.  Same tiles as :func:`ntile`, but ``df`` is read twice, so stage what is costly.
+    """
+    order = Window.orderBy(F.col("_value").desc() if descending else F.col("_value").asc())
+    counted = df.groupBy(F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+    placed = counted.select("_value", "_rows", F.coalesce(F.sum("_rows").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+                            F.sum("_rows").over(Window.partitionBy()).alias("_all"))
+    tiles = placed.select("_value", "_before", "_all", ntile_of(F.col("_before"), F.col("_all"), k).alias(out),
+                          ntile_of(F.col("_before") + F.col("_rows") - 1, F.col("_all"), k).alias("_last"))
+    rows = df.join(tiles, F.col(value).eqNullSafe(F.col("_value")))
+    cut = ordered_index(rows.where(F.col(out) != F.col("_last")), [F.col(tie)], [value])
+    cut = cut.withColumn(out, ntile_of(F.col("_before") + F.col("_pos"), F.col("_all"), k))
+    columns = [*df.columns, out]
+    return rows.where(F.col(out) == F.col("_last")).select(columns).unionByName(cut.select(columns))
+
+
 def row_number(df: DataFrame, order: Sequence[Column], out: str = "rank",
                partition_by: Sequence[str] = ()) -> DataFrame:
     """Distributed 1-based ROW_NUMBER, a bigint, over ``order`` (which must end with a unique key)."""

@@ -25,7 +25,7 @@ from tallyspark.functions.calendar import month_index, week_of_year_sunday
 from tallyspark.functions.numeric import MONEY, money_sum, pct
 from tallyspark.functions.text import norm_lower, norm_upper
 from tallyspark.operators.pick import first_overall, first_per_key
-from tallyspark.operators.rank import ntile, small_rank, top_k
+from tallyspark.operators.rank import ntile, ntile_counted, small_rank, top_k
 from tallyspark.session import staging_path
 from tallyspark.sources.published import publish
 from tallyspark.sources.tables import read
@@ -389,7 +389,7 @@ def rfm_segments(spark: SparkSession, base: str, as_of: str | None = None) -> Da
     """Recency/frequency/monetary quartiles, their sum and a four-level category.
 
     ``as_of`` defaults to the date of the latest bill.  The quartiles are distributed NTILEs
-    (ties broken by customer_id); tile 1 is the most recent / most frequent / highest spend.
+    (ties broken by customer_id); days and order counts take few values, so those tiles come from counts, not from sorting. tile 1 is the most recent / most frequent / highest spend.
     The category labels follow the defined thresholds, under which a high score (a poor customer
     on every axis, since tile 1 is best) is labelled Premium.
     """
@@ -400,9 +400,9 @@ def rfm_segments(spark: SparkSession, base: str, as_of: str | None = None) -> Da
     ref = u.agg(F.to_date(F.max("bill_ts"))).scalar() if as_of is None else F.to_date(F.lit(as_of))
     per = per.withColumn("recency", F.datediff(ref, F.to_date("_last")).cast("int")) \
         .select("customer_id", "recency", "frequency", "monetary")
-    per = ntile(per, [F.col("recency").asc(), F.col("customer_id")], 4, "r_tile")
-    per = ntile(per, [F.col("frequency").desc(), F.col("customer_id")], 4, "f_tile")
     per = ntile(per, [F.col("monetary").desc(), F.col("customer_id")], 4, "m_tile")
+    per = ntile_counted(per, "recency", "customer_id", 4, "r_tile")
+    per = ntile_counted(per, "frequency", "customer_id", 4, "f_tile", descending=True)
     score = F.col("r_tile") + F.col("f_tile") + F.col("m_tile")
     category = (F.when(score > 10, "Premium").when(score > 8, "Gold").when(score > 4, "Silver").otherwise("Bronze"))
     return per.select("customer_id", "recency", "frequency", "monetary", "r_tile", "f_tile", "m_tile",

@@ -135,3 +135,17 @@ def test_quantiles_spread_a_value_that_most_rows_share(spark):
     for r in exact_quantiles(rows, "v", [0.05, 0.5, 0.99], ["g"]).collect():
         values = [x.v for x in rows.where(F.col("g") == r.g).collect()]
         assert np.allclose(r[2:], np.quantile(values, [0.05, 0.5, 0.99])) and r.n == len(values)
+
+
+@pytest.mark.parametrize(("rows", "k"), [(1, 4), (3, 4), (50, 4), (50, 7), (0, 4)])
+@pytest.mark.parametrize("descending", [False, True])
+def test_tiles_from_counts_equal_sorted_tiles(spark, rows, k, descending):
+    from tallyspark.operators.rank import ntile_counted
+
+    values = [(n * 7 % 53, min(n * n % 11, 4)) for n in range(rows)]
+    got = ntile_counted(spark.createDataFrame(values, "id long, value long").repartition(3), "value", "id", k, descending=descending).collect()
+    place = {one: n for n, one in enumerate(sorted(values, key=lambda v: (-v[1] if descending else v[1], v[0])))}
+    small, extra = divmod(rows, k)
+    sizes = [small + (t < extra) for t in range(k)]
+    tiles = [t + 1 for t, size in enumerate(sizes) for _ in range(size)]
+    assert {(r.id, r.value): r.tile for r in got} == {one: tiles[n] for one, n in place.items()}
