@@ -22,6 +22,12 @@ def _hadoop(spark: SparkSession, path: str):
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern with ``*``, on whatever file system it names."""
+    files, target = _hadoop(spark, pattern)
+    return [str(found.getPath()) for found in files.globStatus(target) or []]
+
+
 def publish(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> None:
     """Write all ``tables`` as Parquet, then make them what readers of ``folder`` see."""
     run = f"{folder}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -33,8 +39,7 @@ def publish(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -
 
 def published(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the latest complete run in ``folder``."""
-    files, marks = _hadoop(spark, f"{folder}/run-*/{COMPLETE}")
-    found = files.globStatus(marks)
-    if not found:
+    runs = matching(spark, f"{folder}/run-*/{COMPLETE}")
+    if not runs:
         raise FileNotFoundError(f"no complete run in {folder}")
-    return spark.read.parquet(f"{max(str(f.getPath().getParent()) for f in found)}/{name}")
+    return spark.read.parquet(f"{max(runs).removesuffix(COMPLETE)}{name}")

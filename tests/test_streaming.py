@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.plans.retail import LINE_KEYS
@@ -34,7 +35,13 @@ def _drop_last_commit(checkpoint):
         os.remove(crc)
 
 
-def test_line_totals_restart_and_replay(spark, small, scratch):
+@pytest.fixture(params=[2, 16])
+def merged_parts(request, monkeypatch):
+    """Merge after every second batch, or never within a test."""
+    monkeypatch.setattr(S, "MERGED_PARTS", request.param)
+
+
+def test_line_totals_restart_and_replay(spark, small, scratch, merged_parts):
     stages = _split_source(spark, small, scratch)
     src = os.path.join(scratch, "src")
     os.makedirs(src)
@@ -53,7 +60,18 @@ def test_line_totals_restart_and_replay(spark, small, scratch):
     assert_same_rows(spark_rows(got), want)
 
 
-def test_monthly_sales_restart_and_replay(spark, small, scratch):
+def test_merged_parts_are_read_once(spark, scratch, monkeypatch):
+    """Eleven batches of one row each: every row counts once, whichever parts have been merged."""
+    monkeypatch.setattr(S, "MERGED_PARTS", 3)
+    for batch in [*range(11), 8, 10]:
+        S.add_part(spark.range(1).selectExpr("id AS k", f"{batch} AS n"), batch, f"{scratch}/t", ["k"], {"n": "bigint"})
+        if batch == 10:
+            assert [tuple(r) for r in S.read_parts(spark, f"{scratch}/t", ["k"], {"n": "bigint"}).collect()] == [(0, 55)]
+    levels = sorted(os.listdir(f"{scratch}/t"))
+    assert levels == ["level=0", "level=1", "level=2"]
+
+
+def test_monthly_sales_restart_and_replay(spark, small, scratch, merged_parts):
     stages = _split_source(spark, small, scratch)
     src = os.path.join(scratch, "src")
     os.makedirs(src)
