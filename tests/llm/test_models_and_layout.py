@@ -138,6 +138,23 @@ def test_packed_documents_come_back_whole(spark):
     assert max(sequences.values()) <= 64 and len(sequences) == -(-want // 64)
 
 
+def test_pieces_equal_the_plain_tokenizer(data_root, monkeypatch):
+    """Ids of whole documents and of odd texts, whatever is remembered and however long a stretch is."""
+    import pyarrow.parquet as pq
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    texts = [t or "" for t in pq.read_table(f"{data_root}/sf0.001/documents.parquet", columns=["text"])["text"].to_pylist()]
+    texts += ["", " ", "a\n\nb ", "ÉTÉ, <|endoftext|> x́ \x1c.", "y" * 3000, "end. End, END", "two  spaces\tand a tab"]
+    plain = Tokenizer.from_file(path)
+    want = [np.array(plain.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
+    definition = open(path, encoding="utf-8").read()
+    for stretch, remembered in ((1_000_000, 800_000), (500, 100)):
+        monkeypatch.setattr(packing, "STRETCH_CHARS", stretch)
+        monkeypatch.setattr(packing, "REMEMBERED_WORDS", remembered)
+        assert list(map(packing.WordEncoder(definition).encode, texts)) == want
+
+
 def test_worse_exchange_is_undone(spark, monkeypatch):
     """Where dealing documents out anew needs more sequences, the packing before it stays."""
     whole = packing.best_fit_decreasing
