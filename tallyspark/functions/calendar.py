@@ -23,6 +23,11 @@ def month_index(ts: Column) -> Column:
     return F.year(ts) * 12 + F.month(ts) - 1
 
 
+def month_start(index: Column) -> Column:
+    """First day of the month that :func:`month_index` numbers ``index``."""
+    return F.make_date(F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"), F.lit(1))
+
+
 def week_of_year_sunday(ts: Column) -> Column:
     """Week number where week 1 starts on 1 January and every later week starts on a Sunday.
 

@@ -120,3 +120,21 @@ SELECT customer_no, month, spent, repaid, balance, balance > credit_limit AS ove
        CAST(count(*) FILTER (repaid = 0) OVER (PARTITION BY customer_no, run ORDER BY month) AS INTEGER) AS months_unpaid
 FROM b
 """
+
+SETTLEMENTS_SQL = f"""
+WITH e AS (SELECT customer_no, kind, sl_no, {_day('month')} AS day,
+                  CASE WHEN amount <= credit_limit THEN amount WHEN kind = 'spend' THEN credit_limit / 2 ELSE credit_limit END::DECIMAL(38,3) AS amount
+           FROM card_ledger JOIN card_holders USING (customer) WHERE kind IN ('spend', 'repayment') AND {_day('month')} IS NOT NULL),
+     s AS (SELECT *, sum(amount) OVER (PARTITION BY customer_no ORDER BY day, sl_no) AS upto FROM e WHERE kind = 'spend' AND amount > 0),
+     r AS (SELECT customer_no, day AS paid_on, sum(sum(amount)) OVER (PARTITION BY customer_no ORDER BY day) AS paid FROM e WHERE kind = 'repayment' AND amount > 0 GROUP BY 1, 2)
+SELECT s.customer_no, sl_no, day, amount, least(amount, greatest(upto - coalesce(max(paid), 0), 0)) AS unpaid,
+       CASE WHEN max(paid) >= upto THEN greatest(day, min(paid_on) FILTER (paid >= upto)) END AS settled_on
+FROM s LEFT JOIN r ON s.customer_no = r.customer_no GROUP BY s.customer_no, sl_no, day, amount, upto
+"""
+
+UNUSUAL_SPENDS_SQL = f"""
+WITH s AS (SELECT customer_no, sl_no, {_day('month')} AS day, spend_type, amount FROM card_ledger JOIN card_holders USING (customer) WHERE kind = 'spend')
+SELECT a.customer_no, a.sl_no, a.day, a.spend_type, a.amount, count(*) AS earlier_spends, sum(b.amount)::DOUBLE / count(*) AS usual_amount
+FROM s a JOIN s b ON a.customer_no = b.customer_no AND b.day BETWEEN a.day - 365 AND a.day - 1
+GROUP BY a.customer_no, a.sl_no, a.day, a.spend_type, a.amount HAVING count(*) >= 5 AND a.amount * count(*) > 5 * sum(b.amount)
+"""

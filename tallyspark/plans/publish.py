@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.plans import card_accounts, cards, churn, cross_sell, customers, pages, retail, workforce
+from tallyspark.plans import card_accounts, card_watch, cards, churn, cross_sell, customers, pages, retail, unit_loads, workforce
 from tallyspark.session import staging_path
 from tallyspark.sources.published import publish, published
+from tallyspark.sources.tables import read
 
 
 def clean_orders(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -88,3 +89,19 @@ def customer_profile(spark: SparkSession, base: str, out: str | None = None) ->
     out = out or staging_path(spark, "customer-profile")
     publish(spark, out, {"customers": customers.customer_profile(spark, base)})
     return published(spark, out, "customers")
+
+
+def card_settlements(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """When each card spend was paid off, with the ledger rows left out beside it."""
+    out = out or staging_path(spark, "card-settlements")
+    entries = card_watch.payable_entries(card_accounts.account_entries(spark, base))
+    publish(spark, out, {"settlements": card_watch.settlements(entries), "left_out": card_accounts.left_out_entries(entries)})
+    return published(spark, out, "settlements")
+
+
+def unique_units(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Unit rows without double loads, with the rows removed per landing day beside them."""
+    out = out or staging_path(spark, "unique-units")
+    rows = read(spark, base, "order_lines")
+    publish(spark, out, {"units": unit_loads.unique_units(rows), "removed": lambda written: unit_loads.removed_per_day(rows, written["units"])})
+    return published(spark, out, "units")

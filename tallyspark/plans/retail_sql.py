@@ -365,3 +365,9 @@ SELECT custid, upper(trim(gender)) AS gender, customer_state, coalesce(orders, 0
        t.category AS top_category, avg_score
 FROM shoppers LEFT JOIN b ON custid = b.customer_id LEFT JOIN t ON custid = t.customer_id LEFT JOIN s ON custid = s.customer_id
 """
+
+UNIQUE_UNITS_SQL = """
+SELECT * FROM order_lines
+QUALIFY coalesce(loaded_at - lag(loaded_at) OVER (PARTITION BY customer_id, order_id, product_id, channel, delivered_store_id, bill_ts, quantity, cost_per_unit, mrp,
+                                                               discount, total_amount ORDER BY loaded_at) > INTERVAL 60 SECOND, true)
+"""

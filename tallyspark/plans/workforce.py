@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspark.functions.calendar import whole_years
+from tallyspark.functions.calendar import month_index, month_start, whole_years
 from tallyspark.functions.numeric import equal_width_bin, exact_ratio_rounded, pct, ratio
 from tallyspark.functions.text import norm_lower, norm_upper, strict_bigint
 from tallyspark.operators.pick import first_per_key
@@ -579,3 +579,28 @@ def retention_curve(spark: SparkSession, base: str) -> DataFrame:
     full = full.withColumn("at_risk", F.sum("staff").over(onward))
     stayed = F.collect_list(1 - F.col("leavers") / F.col("at_risk")).over(so_far)
     return full.select("title", F.col("year").cast("int"), "at_risk", "leavers", F.aggregate(stayed, F.lit(1.0), lambda a, b: a * b).alias("retained"))
+
+
+def headcount_history(spark: SparkSession, base: str) -> DataFrame:
+    """Hires, leavers and headcount per department and month, and (department NULL) of the whole company.
+
+    Staff in several departments count in each.  Leavers without a leave date, or with one before their hire, are left out.
+    Hires and leavers are counted per month first, so the running sums go over at most one row per department and month.
+    """
+    emp = read(spark, base, "employees").distinct().where(~F.col("left") | (F.col("last_date") >= F.col("hire_date")))
+    emp = emp.select("emp_no", month_index(F.col("hire_date")).alias("came"), F.when(F.col("left"), month_index(F.col("last_date"))).alias("went"))
+    members = dept_members(spark, base).distinct().join(departments(spark, base), "dept_no")
+    rows = emp.join(members, "emp_no").unionByName(emp, allowMissingColumns=True)
+    move = lambda at, hires, leavers: F.struct(F.col(at).alias("at"), F.lit(hires).alias("hires"), F.lit(leavers).alias("leavers"))
+    moves = rows.select("dept_no", "dept_name", F.explode(F.array(move("came", 1, 0), move("went", 0, 1))).alias("m")).where("m.at IS NOT NULL")
+    busy = moves.groupBy("dept_no", "dept_name", "m.at").agg(F.sum("m.hires").alias("hires"), F.sum("m.leavers").alias("leavers"))
+    everything, group = Window.partitionBy(), Window.partitionBy("dept_no").orderBy("at")
+    running = busy.select("*", F.sum(F.col("hires") - F.col("leavers")).over(group).alias("headcount"), F.lag("at").over(group).alias("previous"),
+                          F.lead("at").over(group).alias("next"), F.min("at").over(everything).alias("first"), F.max("at").over(everything).alias("last"))
+    # A month with changes stands for itself and the quiet months after it, a group's first one also for the months before.
+    start = F.when(F.col("previous").isNull(), F.col("first")).otherwise(F.col("at"))
+    months = running.withColumn("month", F.explode(F.sequence(start, F.coalesce(F.col("next") - 1, F.col("last")))))
+    counted = lambda column, where: F.when(where, F.col(column)).otherwise(0).cast("bigint").alias(column)
+    now = F.col("month") == F.col("at")
+    return months.select("dept_no", "dept_name", month_start(F.col("month")).alias("month"), counted("hires", now), counted("leavers", now),
+                         counted("headcount", F.col("month") >= F.col("at")))

@@ -253,3 +253,14 @@ SELECT title, CAST(year AS INTEGER), at_risk, leavers,
        (SELECT product(1 - b.leavers / b.at_risk) FROM r b WHERE b.everyone = r.everyone AND b.title IS NOT DISTINCT FROM r.title AND b.year <= r.year)
 FROM r
 """
+
+HEADCOUNT_HISTORY_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM employees WHERE NOT "left" OR last_date >= hire_date),
+     g AS (SELECT DISTINCT e.emp_no, dept_no, dept_name, hire_date, CASE WHEN "left" THEN last_date END AS gone
+           FROM e JOIN {_MEMBERS} USING (emp_no) JOIN {_DEPTS} USING (dept_no)
+           UNION ALL SELECT emp_no, NULL, NULL, hire_date, CASE WHEN "left" THEN last_date END FROM e),
+     m AS (SELECT unnest(generate_series(date_trunc('month', min(hire_date)), date_trunc('month', greatest(max(hire_date), max(gone))), INTERVAL 1 MONTH))::DATE AS month FROM g)
+SELECT dept_no, dept_name, month, count(*) FILTER (date_trunc('month', hire_date) = month) AS hires, count(*) FILTER (date_trunc('month', gone) = month) AS leavers,
+       count(*) FILTER (hire_date < month + INTERVAL 1 MONTH) - count(*) FILTER (gone < month + INTERVAL 1 MONTH) AS headcount
+FROM g, m GROUP BY 1, 2, 3
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,11 +28,16 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [str(found.getPath()) for found in files.globStatus(target) or []]
 
 
-def publish(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> None:
-    """Write all ``tables`` as Parquet, then make them what readers of ``folder`` see."""
+def publish(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]]) -> None:
+    """Write all ``tables`` as Parquet, then make them what readers of ``folder`` see.
+
+    A table can be given as a function of those written before it, such as a report on them.
+    """
+    written: dict[str, DataFrame] = {}
     run = f"{folder}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     for name, table in tables.items():
-        table.write.parquet(f"{run}/{name}")
+        (table(written) if callable(table) else table).write.parquet(f"{run}/{name}")
+        written[name] = spark.read.parquet(f"{run}/{name}")
     files, mark = _hadoop(spark, f"{run}/{COMPLETE}")
     files.create(mark, False).close()
 
