@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.plans import card_accounts, card_watch, cards, churn, cross_sell, customers, pages, retail, unit_loads, workforce
+from tallyspark.plans import attrition_risk, card_accounts, card_watch, cards, churn, cross_sell, customers, forecast, pages, retail, unit_loads, workforce
 from tallyspark.session import staging_path
 from tallyspark.sources.published import publish, published
 from tallyspark.sources.tables import read
@@ -105,3 +105,18 @@ def unique_units(spark: SparkSession, base: str, out: str | None = None) -> Data
     rows = read(spark, base, "order_lines")
     publish(spark, out, {"units": unit_loads.unique_units(rows), "removed": lambda written: unit_loads.removed_per_day(rows, written["units"])})
     return published(spark, out, "units")
+
+
+def sales_forecast(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Monthly sales forecasts per store and category, with the test error per level beside them."""
+    out = out or staging_path(spark, "sales-forecast")
+    table = forecast.forecasts(forecast.monthly_series(spark, base))
+    publish(spark, out, {"forecasts": table, "test_errors": lambda written: forecast.errors_in_test(written["forecasts"])})
+    return published(spark, out, "forecasts")
+
+
+def staff_at_risk(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Staff ranked by their risk of leaving, with the result of the test year beside them."""
+    out = out or staging_path(spark, "staff-at-risk")
+    publish(spark, out, {"staff": attrition_risk.attrition_risk(spark, base), "test_result": lambda written: attrition_risk.leavers_found(written["staff"])})
+    return published(spark, out, "staff")
