@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.words import LETTER_OR_DIGIT, Words, mix, text_blocks
+from tallyspark.llm.words import LETTER_OR_DIGIT, Words, mix, small_batches, text_blocks
 from tallyspark.session import ship_package
 from tallyspark.sources.tables import read
 
@@ -173,6 +173,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """
     spark = docs.sparkSession
     ship_package(spark)
+    small_batches(spark)
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).cast("string").alias("text"))
     schema = f"doc_id {id_type}, text_key long, n_words long, hits array<struct<start: long, stop: long>>, items array<string>"

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.graph import components
-from tallyspark.llm.words import NOT_SPACE, Words, mix, shingle_hashes, text_blocks
+from tallyspark.llm.words import NOT_SPACE, Words, mix, shingle_hashes, small_batches, text_blocks
 from tallyspark.session import checkpoint_dir, ship_package
 from tallyspark.sources.tables import read
 
@@ -196,6 +196,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     checkpoint_dir(spark)
     ship_package(spark)
+    small_batches(spark)
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).cast("string").alias("text"))
     signed = (texts.mapInArrow(lambda batches: _sign(batches, shingle_words),

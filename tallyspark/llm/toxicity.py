@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.boosting import Trees, fit
 from tallyspark.llm.labelled import TRAINING_ROWS, held_out, training_rows
-from tallyspark.llm.words import LETTER_OR_DIGIT, Words, text_blocks
+from tallyspark.llm.words import LETTER_OR_DIGIT, Words, small_batches, text_blocks
 from tallyspark.session import checkpoint_dir, ship_package
 from tallyspark.sources.tables import read
 
@@ -169,6 +169,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str
     spark = docs.sparkSession
     checkpoint_dir(spark)
     ship_package(spark)
+    small_batches(spark)
     sample = training_rows(docs, labels, label, id_col, text_col, rows).checkpoint(eager=True)
     toxic, known = sample.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count(F.lit(1))).first()
     lists = _word_lists(sample, (toxic + 0.5) / (known + 1))

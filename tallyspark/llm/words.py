@@ -11,10 +11,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 #: Bytes of text handled at once; a longer text is handled alone.
 BLOCK_BYTES = 1 << 17
 
+#: Texts handed to a Python worker at once.
+BATCH_TEXTS = 1000
+_BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 #: A-Z become a-z; every other byte, UTF-8 continuation bytes included, stays.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -31,6 +36,16 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _POWERS: dict[str, np.ndarray] = {}
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let the session hand at most ``BATCH_TEXTS`` rows at once to Python workers.
+
+    Rows of text are thousands of times larger than rows of numbers, for which Spark's default of 10,000 is
+    made.  Both sides of the transfer hold a whole batch, and keep the memory for later stages.
+    """
+    if not 0 < int(spark.conf.get(_BATCH_CONF)) <= BATCH_TEXTS:
+        spark.conf.set(_BATCH_CONF, str(BATCH_TEXTS))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers so that every input bit reaches every output bit."""
     x = x ^ (x >> np.uint64(30))
