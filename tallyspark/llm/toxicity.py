@@ -88,6 +88,10 @@ def features(column: pa.Array, lists: WordLists) -> np.ndarray:
         masked[1:-1] = np.isin(data[1:-1], list(b"*#@$.-_")) & letter[:-2] & letter[2:]
         stretched = np.zeros(len(data), dtype=bool)
         stretched[2:] = letter[2:] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2])
+        # Neither looks beyond its own text, so a text's features don't depend on the texts beside it.
+        begins = offsets[offsets < len(data)]
+        masked[begins] = masked[begins - 1] = False
+        stretched[begins] = stretched[np.minimum(begins + 1, len(data) - 1)] = False
         hits, wider = per_row(core, words.first), per_row(wide, words.first)
         disguised = np.maximum(per_row(_listed(spelled, lists[0]), plain.first) - hits, 0)
         out.append(np.column_stack((

@@ -223,3 +223,16 @@ def test_very_long_quotation_marks(spark):
     mail = [(1, "Hello there, old friend."), (2, "> Hello there, old friend.\nHi."), (3, "> " * 20000 + "deep\nYes.")]
     rows = quotations.reply_order(spark.createDataFrame(mail, "turn long, text string").selectExpr("1 conv_id", "*", "'user' role")).collect()
     assert {r.turn: (r.reply_to, r.text) for r in rows} == {1: (None, "Hello there, old friend."), 2: (1, "Hi."), 3: (None, "Yes.")}
+
+
+def test_toxicity_features_do_not_depend_on_neighbours():
+    # Made-up texts that begin or end with signs and letters which would mean something if they ran on.
+    texts = ["so bad", "-dash", "a", "aah", "", "a", "a", "stop.", "d*mn you", None, "*", "xx", "x", "you fool!!", "ll"]
+    lists = tuple(np.sort(words_of(t)) for t in ("fool", "fool bad"))
+    together = toxicity.features(pa.array(texts), lists)
+    assert np.array_equal(together, np.concatenate([toxicity.features(pa.array([t], pa.string()), lists) for t in texts]))
+
+
+def words_of(text: str) -> np.ndarray:
+    data = np.frombuffer(text.encode(), dtype=np.uint8)
+    return Words(np.array([0, len(data)]), data, LETTER_OR_DIGIT).hashes()
