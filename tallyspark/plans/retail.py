@@ -17,6 +17,8 @@ and independent of partitioning.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -115,23 +117,20 @@ def _distinct_count(df: DataFrame, expr: Column, name: str) -> DataFrame:
 # Cleaning and staging
 # ---------------------------------------------------------------------------------------------
 
-def order_conflicts_from_rows(rows: DataFrame, units: Column | None = None) -> DataFrame:
-    """Per order: which consistency rules it breaks, from unit rows, or from lines that stand for ``units`` rows each.
+def order_conflicts_from_rows(rows: DataFrame) -> DataFrame:
+    """Per order: which consistency rules it breaks, and its number of unit rows.
 
-    The rules are insensitive to repeated rows, and the order's row count and total are plain sums.
     Every aggregate is a hash aggregate
     with map-side combining: distinct counts for the text columns (store, customer), and
     ``min <> max`` for the fixed-width ones (bill time and the three prices), which needs no
     distinct expansion.  Both halves come out partitioned by ``order_id``, so joining them adds
     no shuffle.
     """
-    units = F.lit(1) if units is None else units
     per_order = rows.groupBy("order_id").agg(
         (F.countDistinct("delivered_store_id") > 1).alias("store"),
         (F.countDistinct("customer_id") > 1).alias("customer"),
         (F.min("bill_ts") != F.max("bill_ts")).alias("bill_ts"),
-        F.sum(units).alias("rows"),
-        F.sum((F.col("mrp") - F.col("discount")) * units).alias("line_total"))
+        F.count(F.lit(1)).alias("rows"))
     price = (rows.groupBy("order_id", "product_id").agg(
         ((F.min("cost_per_unit") != F.max("cost_per_unit")) | (F.min("mrp") != F.max("mrp"))
          | (F.min("discount") != F.max("discount"))).alias("price"))
@@ -145,26 +144,41 @@ def _conflict_rows(flags: DataFrame) -> DataFrame:
                  .select("order_id", "reason", F.col("rows").cast("bigint").alias("rows")))
 
 
-def clean_orders_frames(spark: SparkSession, base: str, grouped: DataFrame | None = None) -> dict[str, DataFrame]:
-    """All frames of the retail cleaning job (lazy): cleaned lines, payments, drop counts.
+def checked_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Grouped lines with what is wrong with their order: a flag per consistency rule, and ``payment_mismatch`` if none is broken.
 
-    Every rule is decided on the ``grouped`` lines, so the unit rows are read and shuffled once.
+    ``first`` marks one line of each order.  The lines are dealt by order once; all rules, the sort and the
+    join with payments then work inside those partitions.
     """
-    grouped = group_lines(read(spark, base, "order_lines", *LINE_KEYS)) if grouped is None else grouped
-    flags = order_conflicts_from_rows(grouped, F.col("quantity"))
-    broken = F.col("store") | F.col("customer") | F.col("bill_ts") | F.col("price")
-    bad = flags.where(broken)
-    checked = (flags.where(~broken).select("order_id", "line_total")
-                    .join(payments_by_order(spark, base), "order_id", "left")
-                    .withColumn("match", F.round(F.col("line_total"), 0)
-                                == F.round(F.coalesce(F.col("paid"), F.lit(0).cast(MONEY)), 0)))
-    good = checked.where("match").select("order_id")
-    cleaned = grouped.join(good, "order_id", "left_semi").select(*LINE_KEYS, "quantity", "total_amounts")
-    counts = _conflict_rows(bad).groupBy("reason").agg(F.count(F.lit(1)).alias("orders"))
-    mismatch = checked.where(~F.col("match")).agg(F.count(F.lit(1)).alias("orders")) \
-        .select(F.lit("payment_mismatch").alias("reason"), "orders")
-    return {"lines": cleaned, "payments": payments_by_type(spark, base),
-            "dropped": counts.unionByName(mismatch)}
+    lines = group_lines(read(spark, base, "order_lines", *LINE_KEYS)).repartition("order_id")
+    order, product = Window.partitionBy("order_id"), Window.partitionBy("order_id", "product_id")
+
+    def several(window, *columns: str) -> Column:
+        return functools.reduce(Column.__or__, [F.coalesce(F.min(c).over(window) != F.max(c).over(window), F.lit(False)) for c in columns])
+
+    flagged = (lines.withColumn("price", several(product, "cost_per_unit", "mrp", "discount"))
+               .withColumns({"store": several(order, "delivered_store_id"), "customer": several(order, "customer_id"),
+                             "bill_ts_differs": several(order, "bill_ts"), "price": F.max("price").over(order),
+                             "line_total": F.sum((F.col("mrp") - F.col("discount")) * F.col("quantity")).over(order),
+                             "first": F.row_number().over(order.orderBy("product_id")) == 1}))
+    paid = F.coalesce(F.col("paid"), F.lit(0).cast(MONEY))
+    broken = F.col("store") | F.col("customer") | F.col("bill_ts_differs") | F.col("price")
+    return (flagged.join(payments_by_order(spark, base), "order_id", "left")
+            .withColumn("payment_mismatch", ~broken & ~F.coalesce(F.round("line_total", 0) == F.round(paid, 0), F.lit(False)))
+            .select(*LINE_KEYS, "quantity", "total_amounts", "first", "store", "customer", "bill_ts_differs", "price", "payment_mismatch"))
+
+
+def clean_orders_frames(spark: SparkSession, base: str, checked: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All frames of the retail cleaning job (lazy): cleaned lines, payments, drop counts."""
+    checked = checked_lines(spark, base) if checked is None else checked
+    reasons = {"store": "store", "customer": "customer", "bill_ts": "bill_ts_differs", "price": "price", "payment_mismatch": "payment_mismatch"}
+    wrong = functools.reduce(Column.__or__, [F.col(c) for c in reasons.values()])
+    found = F.array_compact(F.array(*[F.when(F.col(c), F.lit(reason)) for reason, c in reasons.items()]))
+    counts = checked.where(F.col("first") & wrong).select(F.explode(found).alias("reason")).groupBy("reason").agg(F.count(F.lit(1)).alias("orders"))
+    # A run without mismatches says so.
+    listed = spark.createDataFrame([("payment_mismatch", 0)], "reason string, orders long")
+    dropped = counts.unionByName(listed).groupBy("reason").agg(F.sum("orders").alias("orders"))
+    return {"lines": checked.where(~wrong).select(*LINE_KEYS, "quantity", "total_amounts"), "payments": payments_by_type(spark, base), "dropped": dropped}
 
 
 def clean_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -181,10 +195,10 @@ def run_clean_orders(spark: SparkSession, base: str, out_dir: str) -> None:
     """Run the cleaning job and publish its three tables in ``out_dir``, replacing those of an earlier run.
 
     ``lines`` -- the cleaned line table; ``payments_by_type`` -- payment_value summed per order
-    and payment type; ``dropped`` -- orders dropped per rule.  The lines are grouped once and staged.
+    and payment type; ``dropped`` -- orders dropped per rule.  The lines are checked once and staged.
     """
-    path = staging_path(spark, "grouped-lines")
-    group_lines(read(spark, base, "order_lines", *LINE_KEYS)).write.parquet(path)
+    path = staging_path(spark, "checked-lines")
+    checked_lines(spark, base).write.parquet(path)
     frames = clean_orders_frames(spark, base, spark.read.parquet(path))
     publish(spark, out_dir, {"lines": frames["lines"], "payments_by_type": frames["payments"], "dropped": frames["dropped"].coalesce(1)})
 

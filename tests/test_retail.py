@@ -94,3 +94,19 @@ def test_pair_counts_with_large_orders_split(spark):
         got = {(r["product_a"], r["product_b"]): r["orders"]
                for r in R.pairs_among(df, bucket_products=bucket).collect()}
         assert got == dict(want)
+
+
+def test_cleaning_shuffles_lines_twice_and_counts_each_reason(spark, scratch):
+    """Four orders: a right one, one with two stores and two prices, one paid short, and one never paid."""
+    rows = [("o1", "p", "S1", 10), ("o1", "p", "S1", 10), ("o2", "p", "S1", 10), ("o2", "p", "S2", 12), ("o3", "p", "S1", 10), ("o4", "q", "S1", 10)]
+    lines = spark.createDataFrame(rows, "order_id string, product_id string, delivered_store_id string, mrp int").selectExpr(
+        "order_id", "product_id", "'c' AS customer_id", "'Online' AS channel", "delivered_store_id", "TIMESTAMP '2022-01-01' AS bill_ts",
+        "CAST(5 AS decimal(12,2)) AS cost_per_unit", "CAST(mrp AS decimal(12,2)) AS mrp", "CAST(0 AS decimal(12,2)) AS discount")
+    lines.write.parquet(f"{scratch}/order_lines.parquet")
+    paid = spark.createDataFrame([("o1", 20), ("o2", 22), ("o3", 7)], "order_id string, paid int")
+    paid.selectExpr("order_id", "'card' AS payment_type", "CAST(paid AS decimal(12,2)) AS payment_value").write.parquet(f"{scratch}/order_payments.parquet")
+    frames = R.clean_orders_frames(spark, scratch)
+    assert [(r.order_id, r.quantity) for r in frames["lines"].collect()] == [("o1", 2)]
+    assert {(r.reason, r.orders) for r in frames["dropped"].collect()} == {("store", 1), ("price", 1), ("payment_mismatch", 2)}
+    plan = R.clean_orders(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 4  # two of lines, two of payments
