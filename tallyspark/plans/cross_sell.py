@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyspark.operators.rank import row_number
 from tallyspark.plans.retail import categories, pairs_among
 from tallyspark.session import staging_path
 from tallyspark.sources.tables import read
@@ -25,6 +26,11 @@ def _staged(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """The different values of a text column, each with its place in their order as ``number``."""
+    return _staged(row_number(rows.select(name).where(F.col(name).isNotNull()).distinct(), [F.col(name)], "number"), f"numbered-{name}")
+
+
 def partner_table(order_products: DataFrame) -> DataFrame:
     """Products sold together with each product ``own``, with the number of orders, best first from place 1."""
     pairs = pairs_among(order_products)
@@ -61,15 +67,22 @@ def cross_sell_offers(spark: SparkSession, base: str, offers: int = OFFERS) -> D
     """Up to ``offers`` products per customer, with the owned product that speaks most for each.
 
     Runs on all till rows as they are; rows without a customer still count for what sells
-    together. Ties go to the smaller product id.
+    together. Ties go to the smaller product id. Products and customers are numbered in the order of their ids and
+    named again at the end, so that the many pairs in between are numbers, a fraction of the size.
     """
     rows = read(spark, base, "order_lines", "customer_id", "order_id", "product_id")
-    partners = _staged(partner_table(rows.select("order_id", "product_id").distinct()), "partners")
-    owned = _staged(rows.where(F.col("customer_id").isNotNull()).select("customer_id", "product_id").distinct(), "owned-products")
+    products, customers = numbered(rows, "product_id"), numbered(rows, "customer_id")
+    sold = rows.select("order_id", "product_id").distinct().join(products, "product_id").select("order_id", F.col("number").alias("product_id"))
+    partners = _staged(partner_table(sold), "partners")
+    bought = rows.select("customer_id", "product_id").distinct().join(products.withColumnRenamed("number", "product"), "product_id")
+    owned = _staged(bought.join(customers, "customer_id").select(F.col("number").alias("customer_id"), F.col("product").alias("product_id")), "owned-products")
     why = F.min(F.struct((-F.col("orders")).alias("less"), "own"))
     best = free_partners(owned, partners, offers).groupBy("customer_id", "product_id").agg(why.alias("why")).select(
         "customer_id", "product_id", F.col("why.own").alias("because_product_id"), (-F.col("why.less")).alias("orders_together"))
     order = Window.partitionBy("customer_id").orderBy(F.col("orders_together").desc(), "product_id")
     top = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= offers)
-    return top.join(categories(spark, base), "product_id", "left").select(
-        "customer_id", "rank", "product_id", "category", "because_product_id", "orders_together")
+    offered = products.join(categories(spark, base), "product_id", "left").select("product_id", "category", F.col("number").alias("offered"))
+    owner = products.select(F.col("product_id").alias("because_product_id"), F.col("number").alias("because"))
+    return (top.withColumnsRenamed({"product_id": "offered", "because_product_id": "because", "customer_id": "number"})
+            .join(offered, "offered").join(owner, "because").join(customers, "number")
+            .select("customer_id", "rank", "product_id", "category", "because_product_id", "orders_together"))

@@ -72,3 +72,9 @@ def test_account_with_quiet_months_and_rows_left_out(spark, scratch):
     left_out = published(spark, f"{scratch}/out", "left_out").collect()
     assert {(r.sl_no, r.reason) for r in left_out} == {(3, "no customer"), (4, "unknown customer"), (5, "unreadable month")}
     assert not card_accounts.account_months(card_accounts.account_entries(spark, scratch).limit(0)).count()
+
+
+def test_ids_are_numbered_in_their_order(spark):
+    """Numbers stand in for ids, so ties between them must fall as between the ids."""
+    rows = spark.createDataFrame([("b",), ("a",), (None,), ("c",), ("b",), ("B",)], "product_id string")
+    assert sorted((r.number, r.product_id) for r in cross_sell.numbered(rows, "product_id").collect()) == [(1, "B"), (2, "a"), (3, "b"), (4, "c")]
